@@ -287,3 +287,11 @@ def approx_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     return one.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(f"d{i}").cast("long").alias("approx_distinct")) for i, c in enumerate(cols)
     ])))
+
+
+def approx_fuzzy_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate near-copy pairs of long free-text notes, by MinHash locality-sensitive hashing."""
+    from scrubkit.operators.sketches import minhash_candidates
+
+    df = load(spark, folder)
+    return minhash_candidates(df, ID, "notes")
