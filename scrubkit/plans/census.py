@@ -295,3 +295,66 @@ def approx_fuzzy_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
     df = load(spark, folder)
     return minhash_candidates(df, ID, "notes")
+
+
+# --- reference SQL (DuckDB, tables as views by name) -------------------------------
+
+_ATTRS_SQL = ("interview_date, age, workclass, fnlwgt, education, education_num, marital_status, occupation, "
+              "relationship, race, sex, capital_gain, capital_loss, hours_per_week, native_country, income, notes")
+_MARKERS_SQL = "(' ?','?','NA','N/A','na','n/a','NULL','null','None','none','',' ','unknown','Unknown','UNKNOWN','missing','Missing','-')"
+
+# Every repeat of an earlier record with its group's first id.
+REPEATED_RECORDS_SQL = f"""
+SELECT record_id, first_id FROM (
+  SELECT record_id, min(record_id) OVER (PARTITION BY {_ATTRS_SQL}) AS first_id FROM census_records)
+WHERE record_id <> first_id
+"""
+
+# First record of every group of equal records, all columns.
+FIRST_RECORDS_SQL = f"""
+SELECT * EXCLUDE (first_id) FROM (
+  SELECT *, min(record_id) OVER (PARTITION BY {_ATTRS_SQL}) AS first_id FROM census_records)
+WHERE record_id = first_id
+"""
+
+# Size and member ids of every repeated group, largest first.
+GROUP_SIZES_SQL = f"""
+SELECT min(record_id) AS first_id, count(*) AS group_size, list_sort(list(record_id)) AS member_ids
+FROM census_records GROUP BY {_ATTRS_SQL} HAVING count(*) > 1
+ORDER BY group_size DESC, first_id
+"""
+
+# Repeats per (source of the group's first record, source of the repeat).
+REPEATS_BY_SOURCE_SQL = f"""
+WITH g AS (
+  SELECT record_id, source_id,
+         first_value(source_id) OVER (PARTITION BY {_ATTRS_SQL} ORDER BY record_id) AS first_source,
+         min(record_id) OVER (PARTITION BY {_ATTRS_SQL}) AS first_id
+  FROM census_records)
+SELECT first_source, source_id AS repeat_source, count(*) AS repeats
+FROM g WHERE record_id <> first_id GROUP BY ALL
+"""
+
+# Seeded sample of 2000 records.
+SEEDED_SAMPLE_SQL = """
+SELECT record_id, sample_rank FROM (
+  SELECT record_id, CAST(row_number() OVER (ORDER BY md5('42:' || CAST(record_id AS VARCHAR)), record_id) AS INTEGER) AS sample_rank
+  FROM census_records)
+WHERE sample_rank <= 2000
+"""
+
+# Rows, columns and duplicate rows of the table.
+DATASET_SUMMARY_SQL = f"""
+WITH g AS (SELECT count(*) AS n FROM census_records GROUP BY {_ATTRS_SQL})
+SELECT CAST(sum(n) AS BIGINT) AS rows, 20 AS columns, CAST(sum(n - 1) AS BIGINT) AS duplicate_rows,
+       round(100.0 * sum(n - 1) / sum(n), 2) AS duplicate_pct FROM g
+"""
+
+# Missing cells (null or exact profiler marker) per text column, from the profile.
+TEXT_MISSING_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, CAST(count_if({c} IS NULL OR {c} IN {_MARKERS_SQL}) AS BIGINT) AS missing_count, "
+    f"round(100.0 * count_if({c} IS NULL OR {c} IN {_MARKERS_SQL}) / count(*), 2) AS missing_pct, "
+    f"CAST(count(*) - count_if({c} IS NULL OR {c} IN {_MARKERS_SQL}) AS BIGINT) AS present_count FROM census_records"
+    for c in ("interview_date", "workclass", "education", "marital_status", "occupation", "relationship", "race",
+              "sex", "capital_gain", "native_country", "income", "notes")
+)

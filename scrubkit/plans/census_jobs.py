@@ -189,3 +189,15 @@ def missing_by_day(spark: SparkSession, folder: str) -> DataFrame:
         F.struct(F.lit(c).alias("column"), F.col(f"m{i}").cast("long").alias("missing")) for i, c in enumerate(cols)])))
     return out.select("day", "column", F.col("rows").cast("long"), "missing",
                       F.round(F.col("missing") * 100.0 / F.col("rows"), 2).alias("missing_pct"))
+
+
+# Daily missing counts of three key columns (reference SQL, DuckDB).
+DAILY_MISSING_SQL = " UNION ALL ".join(
+    f"SELECT CAST(loaded_at AS DATE) AS day, '{c}' AS column, count(*) AS rows, "
+    f"count_if({c} IS NULL OR {c} IN (' ?','?','NA','N/A','na','n/a','NULL','null','None','none','',' ','unknown',"
+    f"'Unknown','UNKNOWN','missing','Missing','-')) AS missing, "
+    f"round(100.0 * count_if({c} IS NULL OR {c} IN (' ?','?','NA','N/A','na','n/a','NULL','null','None','none','',' ',"
+    f"'unknown','Unknown','UNKNOWN','missing','Missing','-')) / count(*), 2) AS missing_pct "
+    f"FROM census_records GROUP BY 1"
+    for c in ("workclass", "occupation", "native_country")
+)

@@ -151,3 +151,18 @@ def fuzzy_duplicate_clusters(spark: SparkSession, folder: str, out_dir: str | No
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "component").select(
         F.col("node").alias(ID), F.col("component").alias("cluster_id"), F.col("cluster_size").cast("long"))
+
+
+# Current verdict per unordered reviewed pair (reference SQL, DuckDB).
+CURRENT_VERDICTS_SQL = """
+WITH r AS (
+  SELECT least(left_id, right_id) AS id1, greatest(left_id, right_id) AS id2,
+         lower(trim(decision)) AS decision, review_id, reviewed_at FROM pair_reviews)
+SELECT id1, id2,
+       arg_max(decision, (reviewed_at, review_id)) AS decision,
+       arg_max(review_id, (reviewed_at, review_id)) AS review_id,
+       max(reviewed_at) AS reviewed_at,
+       count(*) AS reviews,
+       count(DISTINCT decision) > 1 AS changed
+FROM r GROUP BY id1, id2
+"""
