@@ -182,8 +182,14 @@ def profile_correlation(df: DataFrame, cols: Sequence[str] | None = None, exclud
             sxx = F.regr_sxx(xs[a], xs[b])
             syy = F.regr_syy(xs[a], xs[b])
             r = F.try_divide(sxy, F.sqrt(sxx * syy))
-            r = F.when(F.regr_count(xs[a], xs[b]) < 2, F.lit(None)).otherwise(r)
-            aggs.append(F.round(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)), 4).alias(f"r{i}_{j}"))
+            both = xs[a].isNotNull() & xs[b].isNotNull()
+            # constancy decided exactly, not from a sum of squares that rounding can leave non-zero
+            const = (F.min(F.when(both, xs[a])) == F.max(F.when(both, xs[a]))) | (
+                F.min(F.when(both, xs[b])) == F.max(F.when(both, xs[b])))
+            r = F.when((F.regr_count(xs[a], xs[b]) < 2) | const, F.lit(None)).otherwise(r)
+            # greatest/least skip nulls, so clamp only real coefficients
+            clamped = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+            aggs.append(F.round(clamped, 4).alias(f"r{i}_{j}"))
             pairs.append((a, b, f"r{i}_{j}"))
     if not aggs:
         return df.sparkSession.createDataFrame([], "col_a string, col_b string, corr double")
