@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character Python treats as whitespace: the Unicode White_Space set plus
-# the information separators U+001C..U+001F.
-WS_CLASS = r"[\s\x{1c}-\x{1f}]"
-_STRIP_RE = r"(?U)^" + WS_CLASS + r"+|" + WS_CLASS + r"+$"
-_RUN_RE = r"(?U)" + WS_CLASS + r"+"
+# Every character Python treats as whitespace: tab, line feed, vertical tab, form
+# feed, carriage return, the separators U+001C..U+001F, space, next line, no-break
+# space, ogham space mark, the spaces U+2000..U+200A, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same set as a regex character class (explicit, so no Unicode-class matching is needed).
+WS_CLASS = "[\\t\\n\\x{0b}\\f\\r\\x{1c}-\\x{1f} \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
+_RUN_RE = WS_CLASS + "+"
 
 # Values the profiler reports as missing, compared exactly (no trimming, case-sensitive).
 PROFILER_MARKERS = (
@@ -31,7 +38,7 @@ FALSE_TOKENS = ("false", "no", "0", "f", "n")
 
 
 def strip_ws(c: Column) -> Column:
-    return F.regexp_replace(c, _STRIP_RE, "")
+    return F.btrim(c, F.lit(WS_CHARS))
 
 
 def collapse_ws(c: Column) -> Column:

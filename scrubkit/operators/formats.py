@@ -84,41 +84,51 @@ class CorrectionResult:
 # first non-null values per column
 
 
+def first_rows_sample(df: DataFrame, id_col: str, cols: Sequence[str], n: int,
+                      present=lambda v: v.isNotNull()) -> DataFrame:
+    """A small local frame holding, for every column, its first ``n`` present values in id order.
+
+    One ordered prefix (a top-k, no full sort) serves all columns; each column
+    with fewer than ``n`` present values in it adds its own first ``n`` present
+    rows from a filtered rescan.  The result is bounded by the prefix size plus
+    ``n`` rows per sparse column, whatever the table size.
+    """
+    spark = df.sparkSession
+    cols = list(cols)
+    prefix_rows = max(4 * n, 256)
+    sel = [qcol(id_col).alias("_id"), *[qcol(c) for c in cols]]
+    got = df.select(*sel).orderBy("_id").limit(prefix_rows).collect()
+    rows = {r["_id"]: r for r in got}
+    if len(got) == prefix_rows:
+        pdf = spark.createDataFrame(got, df.select(*sel).schema) if got else None
+        counts = pdf.agg(*[F.count_if(present(qcol(c))).alias(f"_n{i}") for i, c in enumerate(cols)]).first() if pdf else None
+        sparse = [c for i, c in enumerate(cols) if counts is None or counts[f"_n{i}"] < n]
+        if sparse:
+            parts = [df.where(present(qcol(c))).select(*sel).orderBy("_id").limit(n) for c in sparse]
+            for r in reduce(DataFrame.unionAll, parts).collect():
+                rows.setdefault(r["_id"], r)
+    ordered = [rows[k] for k in sorted(rows)]
+    return spark.createDataFrame(ordered, df.select(*sel).schema).withColumnRenamed("_id", id_col)
+
+
 def first_values_flags(df: DataFrame, id_col: str, cols: Sequence[str], flags: dict[str, callable],
-                       n: int) -> dict[str, list[dict]]:
+                       n: int, sampled: bool = False) -> dict[str, list[dict]]:
     """For each column, flags of its first ``n`` non-null values in id order.
 
-    One ordered prefix (a top-k, no full sort) serves all columns; columns with
-    fewer than ``n`` non-null values in it are rescanned together, filtered to
-    their non-null values.  Only booleans reach the driver.
+    The flags are computed on a bounded sample (see ``first_rows_sample``), so
+    the flag expressions never run over the whole table.  With ``sampled`` the
+    given frame already is such a sample.  Only booleans reach the driver.
     """
     if not cols:
         return {}
-    prefix_rows = max(4 * n, 256)
-    def flag_struct(c: str) -> Column:
-        v = qcol(c)
-        return F.struct(v.isNotNull().alias("_nn"), *[fn(v).alias(k) for k, fn in flags.items()])
-    prefix = df.select(qcol(id_col).alias("_id"), *[flag_struct(c).alias(f"_c{i}") for i, c in enumerate(cols)])
-    got = prefix.orderBy("_id").limit(prefix_rows).collect()
-    out: dict[str, list[dict]] = {}
-    sparse = []
-    for i, c in enumerate(cols):
-        vals = [r[f"_c{i}"].asDict() for r in got if r[f"_c{i}"]["_nn"]][:n]
-        out[c] = vals
-        if len(vals) < n and len(got) == prefix_rows:
-            sparse.append((i, c))
-    if sparse:
-        parts = [
-            df.where(qcol(c).isNotNull())
-            .select(F.lit(i).alias("_i"), qcol(id_col).alias("_id"), flag_struct(c).alias("_f"))
-            .orderBy("_id").limit(n)
-            for i, c in sparse
-        ]
-        rows = reduce(DataFrame.unionAll, parts).collect()
-        for i, c in sparse:
-            mine = sorted([r for r in rows if r["_i"] == i], key=lambda r: r["_id"])
-            out[c] = [r["_f"].asDict() for r in mine][:n]
-    return out
+    small = df if sampled else first_rows_sample(df, id_col, cols, n)
+    # One lambda over the array of columns: the flag expression is built once, not once per
+    # column, which keeps the generated code small for a frame of a few hundred rows.
+    per_value = lambda v: F.struct(v.isNotNull().alias("_nn"), *[fn(v).alias(k) for k, fn in flags.items()])
+    values = F.array(*[qcol(c).cast("string") for c in cols])
+    got = small.select(qcol(id_col).alias("_id"), F.transform(values, per_value).alias("_f")).collect()
+    got.sort(key=lambda r: r["_id"])
+    return {c: [r["_f"][i].asDict() for r in got if r["_f"][i]["_nn"]][:n] for i, c in enumerate(cols)}
 
 
 def _share(vals: list[dict], key: str) -> float | None:
@@ -132,7 +142,7 @@ def _share(vals: list[dict], key: str) -> float | None:
 
 
 class _Chain:
-    def __init__(self, df: DataFrame, id_col: str, protect: Sequence[str]):
+    def __init__(self, df: DataFrame, id_col: str, protect: Sequence[str], sample_n: int = 0):
         self.columns = list(df.columns)
         self.id_col = id_col
         self.protect = set(protect) | {id_col}
@@ -140,10 +150,23 @@ class _Chain:
         self.flags: list[_Flag] = []
         self.decisions: dict = {}
         self._n = 0
+        # A bounded sample of the text columns that every first-values fit runs on.  Present
+        # values are those the missing-value stage keeps; later fitted stages never null a value.
+        self.fit = None
+        if sample_n:
+            text = self.text_columns()
+            self.fit = first_rows_sample(df, id_col, text, sample_n,
+                                         present=lambda v: v.isNotNull() & ~is_corrector_marker(v))
+            self.fit_columns = [id_col] + text
 
     def text_columns(self) -> list[str]:
         return [c for c in self.columns if c not in self.protect and is_string(self.df.schema[c].dataType)]
 
+    def first_values(self, cols: Sequence[str], flags: dict, n: int) -> dict[str, list[dict]]:
+        if self.fit is not None:
+            return first_values_flags(self.fit, self.id_col, cols, flags, n, sampled=True)
+        return first_values_flags(self.df, self.id_col, cols, flags, n)
+
     def _flag_name(self) -> str:
         self._n += 1
         return f"__flag{self._n}"
@@ -158,6 +181,8 @@ class _Chain:
             extra.append(cond.alias(name))
             self.flags.append(_Flag(c, op, name))
         self.df = self.df.select(*sel, *[F.col(f) for f in keep_flags], *extra)
+        if self.fit is not None:
+            self.fit = self.fit.select(*[(new[c].alias(c) if c in new else qcol(c)) for c in self.fit_columns])
 
     def output(self) -> DataFrame:
         return self.df.select(*[qcol(c) for c in self.columns])
@@ -198,7 +223,7 @@ def _string_stage(ch: _Chain, case: str | None, punctuation: bool, cfg: Correcti
         "und": lambda v: v.contains("_"),
     }
     n = max(cfg.classify_sample, cfg.delimiter_sample)
-    firsts = first_values_flags(ch.df, ch.id_col, cols, flags, n)
+    firsts = ch.first_values(cols, flags, n)
     label = string_label(case, punctuation)
     new, changed, decisions = {}, {}, {}
     for c in cols:
@@ -233,7 +258,8 @@ def _date_stage(ch: _Chain, cfg: CorrectionConfig) -> None:
     if cfg.date_columns is not None:
         targets = [c for c in cfg.date_columns if c in text]
     else:
-        shares = date_decisions(ch.df, ch.id_col, text, cfg.date_sample)
+        firsts = ch.first_values(text, {"ok": lambda v: parse_date(v).isNotNull()}, cfg.date_sample)
+        shares = {c: _share(firsts[c], "ok") for c in text}
         targets = [c for c in text if (shares[c] or 0.0) > 0.5 or (cfg.trust_date_names and date_like_name(c))]
         ch.decisions["date_shares"] = shares
     ch.decisions["date_columns"] = targets
@@ -303,7 +329,8 @@ def correct_formats(df: DataFrame, id_col: str, config: CorrectionConfig | None
                     protect: Sequence[str] = ()) -> CorrectionResult:
     """Run the correction chain; ``protect`` columns (and the id) are never touched."""
     cfg = config or CorrectionConfig()
-    ch = _Chain(df, id_col, protect)
+    n = max(cfg.classify_sample, cfg.delimiter_sample, cfg.date_sample)
+    ch = _Chain(df, id_col, protect, sample_n=n if (cfg.normalize_strings or cfg.standardize_dates) else 0)
     _missing_stage(ch)
     if cfg.normalize_strings:
         _string_stage(ch, cfg.string_case, cfg.normalize_punctuation, cfg)

@@ -81,7 +81,8 @@ def scored_tuple_pairs(
     """Candidate tuple pairs that pass at ``threshold``, with exact field scores.
 
     Returns ``(pairs, members)``: pairs has ``_ka, _kb, scores, similarity,
-    min_score``; members maps each row ``_id`` to its tuple key ``_k``.
+    min_score``; members maps each row ``_id`` to its tuple id ``_k`` (the
+    tuple's lowest row id).
     """
     if not fields:
         raise ValueError("fuzzy matching needs at least one field")
@@ -95,9 +96,6 @@ def scored_tuple_pairs(
         F.slice("_v", k + 1, len(pinned)).alias("_x") if pinned else F.array().cast("array<string>").alias("_x"),
     )
     pin_idx = [fields.index(c) for c in exact_cols if c in fields]
-    # JSON keeps nulls distinct from the text "null"; SHA-256 makes the key collision-free in practice.
-    norm = norm.withColumn("_k", F.sha2(F.to_json(F.concat("_v", "_x")), 256))
-    members = norm.select("_id", "_k")
 
     sig = F.concat_ws(
         "\u0002",
@@ -106,12 +104,15 @@ def scored_tuple_pairs(
                                           else F.array().cast("array<string>"), "_x"),
                                  lambda x: F.coalesce(x, F.lit("\u0001"))), "\u0003"),
     )
+    # Distinct normalised tuples, keyed by the tuple itself (exact) and numbered by their lowest id.
+    # The aggregation combines map-side, so a tuple repeated by many rows shrinks before the shuffle.
     tuples = (
-        norm.groupBy("_k")
-        .agg(F.min("_id").alias("_tid"), F.first("_v").alias("_v"), F.first("_x").alias("_x"))
+        norm.groupBy("_v", "_x")
+        .agg(F.min("_id").alias("_tid"))
         .withColumn("_sig", sig)
         .withColumn("_blk", F.xxhash64("_sig"))
     )
+    members = norm.join(tuples.select("_v", "_x", F.col("_tid").alias("_k")), ["_v", "_x"]).select("_id", "_k")
     left = tuples.select(*[F.col(c).alias("l" + c) for c in tuples.columns])
     right = tuples.select(*[F.col(c).alias("r" + c) for c in tuples.columns])
     cheap = F.forall(F.zip_with("l_v", "r_v", lambda a, b: _cheap_ok(a, b, threshold)), lambda x: x)
@@ -123,10 +124,10 @@ def scored_tuple_pairs(
     )
     cand = left.join(right, cond, "inner")
     la, ra = _ratio_inputs(F.col("l_v"), F.col("r_v"))
-    cand = cand.select("l_k", "r_k", "l_v", "r_v", lcs_ratios(la, ra).alias("_ratios"))
+    cand = cand.select("l_tid", "r_tid", "l_v", "r_v", lcs_ratios(la, ra).alias("_ratios"))
     scored = cand.select(
-        F.col("l_k").alias("_ka"),
-        F.col("r_k").alias("_kb"),
+        F.col("l_tid").alias("_ka"),
+        F.col("r_tid").alias("_kb"),
         _scores(F.col("l_v"), F.col("r_v"), F.col("_ratios"), k).alias("scores"),
     )
     scored = scored.select(
