@@ -279,14 +279,19 @@ def approx_profile_numeric(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_cardinality(spark: SparkSession, folder: str) -> DataFrame:
-    """HyperLogLog++ distinct counts per text column (relative standard error 1%)."""
+    """HyperLogLog++ distinct counts per text column (relative standard error 1%).
+
+    Values are reshaped to (column, value) rows so each column's sketch is one
+    group of a narrow aggregation rather than one of many wide sketch buffers.
+    """
     df = load(spark, folder)
     from scrubkit.functions.columns import string_columns
     cols = string_columns(df)
-    one = df.agg(*[F.approx_count_distinct(qcol(c), 0.01).alias(f"d{i}") for i, c in enumerate(cols)])
-    return one.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(f"d{i}").cast("long").alias("approx_distinct")) for i, c in enumerate(cols)
-    ])))
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_p"), qcol(c).alias("_v")) for i, c in enumerate(cols)])).alias("_e"))
+    per = long.groupBy(F.col("_e._p").alias("_p")).agg(F.approx_count_distinct("_e._v", 0.01).alias("approx_distinct"))
+    names = spark.createDataFrame([(i, c) for i, c in enumerate(cols)], "_p int, column string")
+    return names.join(per, "_p").orderBy("_p").select("column", F.col("approx_distinct").cast("long"))
 
 
 def approx_fuzzy_candidates(spark: SparkSession, folder: str) -> DataFrame:

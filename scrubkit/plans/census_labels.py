@@ -10,7 +10,7 @@ from scrubkit.operators import fuzzy, injection
 from scrubkit.operators.evaluation import compare_sets, confusion, unordered
 from scrubkit.operators.reviews import current_verdicts, labelled_pairs, sweep
 from scrubkit.plans.census import FIELDS, ID, THRESHOLD, TYPO_COLUMNS, attributes, load
-from scrubkit.sources.tables import output_dir, read_table
+from scrubkit.sources.tables import cut_lineage, output_dir, read_table
 
 
 def injected_set(spark: SparkSession, folder: str, typos: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -18,7 +18,10 @@ def injected_set(spark: SparkSession, folder: str, typos: bool = True) -> tuple[
     df = load(spark, folder)
     base = injection.base_sample(df, ID, attributes(df), 500, 42)
     tv = read_table(spark, folder, "typo_variants") if typos else None
-    return injection.inject(base, tv, TYPO_COLUMNS if typos else (), 500, 5, 100 if typos else 0, 42)
+    rows, truth = injection.inject(base, tv, TYPO_COLUMNS if typos else (), 500, 5, 100 if typos else 0, 42)
+    # the labelled set feeds several detections; write it once instead of recomputing it per use
+    out = output_dir(spark, None, "census_labelled_set")
+    return cut_lineage(rows, f"{out}/rows"), cut_lineage(truth, f"{out}/truth")
 
 
 def inject_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
