@@ -302,7 +302,7 @@ def approx_fuzzy_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return minhash_candidates(df, ID, "notes")
 
 
-# --- reference SQL (DuckDB, tables as views by name) -------------------------------
+# --- independent DuckDB SQL used by the tests (tables as views by name) ---
 
 _ATTRS_SQL = ("interview_date, age, workclass, fnlwgt, education, education_num, marital_status, occupation, "
               "relationship, race, sex, capital_gain, capital_loss, hours_per_week, native_country, income, notes")

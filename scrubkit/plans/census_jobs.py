@@ -191,7 +191,7 @@ def missing_by_day(spark: SparkSession, folder: str) -> DataFrame:
                       F.round(F.col("missing") * 100.0 / F.col("rows"), 2).alias("missing_pct"))
 
 
-# Daily missing counts of three key columns (reference SQL, DuckDB).
+# Daily missing counts of three key columns (independent DuckDB SQL, used by the tests).
 DAILY_MISSING_SQL = " UNION ALL ".join(
     f"SELECT CAST(loaded_at AS DATE) AS day, '{c}' AS column, count(*) AS rows, "
     f"count_if({c} IS NULL OR {c} IN (' ?','?','NA','N/A','na','n/a','NULL','null','None','none','',' ','unknown',"

@@ -156,7 +156,7 @@ def fuzzy_duplicate_clusters(spark: SparkSession, folder: str, out_dir: str | No
         F.col("node").alias(ID), F.col("component").alias("cluster_id"), F.col("cluster_size").cast("long"))
 
 
-# Current verdict per unordered reviewed pair (reference SQL, DuckDB).
+# Current verdict per unordered reviewed pair (independent DuckDB SQL, used by the tests).
 CURRENT_VERDICTS_SQL = """
 WITH r AS (
   SELECT least(left_id, right_id) AS id1, greatest(left_id, right_id) AS id2,
