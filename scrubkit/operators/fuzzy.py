@@ -124,15 +124,17 @@ def scored_tuple_pairs(
     )
     cand = left.join(right, cond, "inner")
     la, ra = _ratio_inputs(F.col("l_v"), F.col("r_v"))
-    cand = cand.select("l_tid", "r_tid", "l_v", "r_v", lcs_ratios(la, ra).alias("_ratios"))
+    cand = cand.select("l_tid", "r_tid", "l_v", "r_v", "l_x", "r_x", lcs_ratios(la, ra).alias("_ratios"))
     scored = cand.select(
         F.col("l_tid").alias("_ka"),
         F.col("r_tid").alias("_kb"),
+        F.col("l_v").alias("_va"), F.col("r_v").alias("_vb"), F.col("l_x").alias("_xa"), F.col("r_x").alias("_xb"),
         _scores(F.col("l_v"), F.col("r_v"), F.col("_ratios"), k).alias("scores"),
     )
     scored = scored.select(
         "_ka",
         "_kb",
+        "_va", "_vb", "_xa", "_xb",
         "scores",
         (F.aggregate("scores", F.lit(0.0), lambda acc, x: acc + x) / F.lit(float(k))).alias("similarity"),
         F.array_min("scores").alias("min_score"),
@@ -160,6 +162,8 @@ def fuzzy_pairs(
     threshold: float = 0.8,
     exact_cols: Sequence[str] = (),
     with_min_score: bool = False,
+    work_dir: str | None = None,
+    broadcast_limit: int = 2_000_000,
 ) -> DataFrame:
     """All pairs ``id1 < id2`` whose every field passes at ``threshold`` and whose mean is below 1.
 
@@ -167,10 +171,36 @@ def fuzzy_pairs(
     label, say); they join the blocking key.  With ``with_min_score`` the lowest
     field score is returned too, so one run at a low threshold can be filtered
     to any higher one.
+
+    The tuple pairs are written once under ``work_dir`` (the shared scratch
+    folder by default) and the tuples they name are counted: up to
+    ``broadcast_limit`` tuples, the lookup from normalised values to tuple ids
+    is broadcast and the rows are matched map-side, without shuffling them.
     """
-    pairs, members = scored_tuple_pairs(df, id_col, fields, threshold, exact_cols)
+    from scrubkit.sources.tables import cut_lineage, output_dir
+
+    spark = df.sparkSession
+    pairs, _ = scored_tuple_pairs(df, id_col, fields, threshold, exact_cols)
+    out = output_dir(spark, work_dir, "fuzzy_pairs")
+    pairs = cut_lineage(pairs.where(F.col("similarity") < 1.0), f"{out}/tuple_pairs")
+    lookup = (pairs.select(F.col("_ka").alias("_k"), F.col("_va").alias("_v"), F.col("_xa").alias("_x"))
+              .unionByName(pairs.select(F.col("_kb").alias("_k"), F.col("_vb").alias("_v"), F.col("_xb").alias("_x")))
+              .dropDuplicates(["_k"]))
+    n = lookup.count()
+    if n <= broadcast_limit:
+        lookup = F.broadcast(lookup)
+    fields = list(fields)
+    pinned = [c for c in exact_cols if c not in fields]
+    norm = normalized_fields(df, id_col, fields + pinned)
+    k = len(fields)
+    norm = norm.select(
+        "_id",
+        F.slice("_v", 1, k).alias("_v"),
+        F.slice("_v", k + 1, len(pinned)).alias("_x") if pinned else F.array().cast("array<string>").alias("_x"),
+    )
+    members = norm.join(lookup, ["_v", "_x"]).select("_id", "_k")
     extra = ["min_score"] if with_min_score else []
-    return expand_to_ids(pairs.where(F.col("similarity") < 1.0), members, extra)
+    return expand_to_ids(pairs, members, extra)
 
 
 def score_pairs(
