@@ -23,10 +23,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared scratch folder: ``spark.checkpoint.dir``, else the SQL warehouse folder."""
-    sc_dir = spark.sparkContext.getCheckpointDir()
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    base = conf_dir or sc_dir or spark.conf.get("spark.sql.warehouse.dir")
+    """The folder that every executor and the driver can read: ``spark.checkpoint.dir``.
+
+    A session with a local master is one machine, so there the SQL warehouse
+    folder serves when the setting is absent.  On a cluster its absence is an
+    error, because a local folder would be lost with its executor.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")
 
 
