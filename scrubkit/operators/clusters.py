@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubkit.sources.tables import cut_lineage
+from scrubkit.sources.tables import cut_lineage, remove_scratch
 
 
 def _sym(e: DataFrame) -> DataFrame:
@@ -33,20 +33,29 @@ def _small_star(e: DataFrame) -> DataFrame:
     return a.unionByName(b).distinct()
 
 
-def connected_components(edges: DataFrame, work_dir: str, max_rounds: int = 200) -> DataFrame:
-    """``node, component`` (the lowest node id of its component) for every node on some edge."""
+def _state(e: DataFrame) -> tuple:
+    """Edge count and order-free hash of an edge table: equal when a round changed nothing."""
+    h = F.xxhash64("u", "v")
+    return tuple(e.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(F.shiftright(h, 24))).first())
+
+
+def connected_components(edges: DataFrame, work_dir: str) -> DataFrame:
+    """``node, component`` (the lowest node id of its component) for every node on some edge.
+
+    ``edges`` has ``id1`` and ``id2`` of any orderable type.  ``work_dir`` must
+    be a new folder of this run; only the last round stays in it.
+    """
+    spark = edges.sparkSession
     e = edges.select(F.col("id1").alias("u"), F.col("id2").alias("v")).where(F.col("u") != F.col("v"))
-    e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-    e = cut_lineage(e, f"{work_dir}/round0")
-    prev = None
-    for i in range(1, max_rounds + 1):
+    e = cut_lineage(e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct(), f"{work_dir}/round0")
+    state, i = None, 0
+    while True:
+        i += 1
         e = cut_lineage(_small_star(_large_star(e)), f"{work_dir}/round{i}")
-        cur = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
-        if prev is not None and cur.exceptAll(prev).isEmpty() and prev.exceptAll(cur).isEmpty():
+        remove_scratch(spark, f"{work_dir}/round{i - 1}")
+        before, state = state, _state(e)
+        if state == before:
             break
-        prev = cur
-    else:
-        raise RuntimeError("connected components did not converge")
     # After convergence every node links to its component's minimum.
     s = _sym(e)
     comp = s.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("component"))

@@ -48,3 +48,9 @@ def cut_lineage(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as parquet under ``folder`` and read it back, ending its lineage."""
     df.write.mode("overwrite").parquet(folder)
     return df.sparkSession.read.parquet(folder)
+
+
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling job made itself in this run, in whatever storage it lies."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
