@@ -61,7 +61,8 @@ def slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, in
 
 def split_words(texts: pa.Array, breaks: np.ndarray = WHITE_SPACE) -> Words:
     """Words of every text, A-Z lower-cased; null texts have none. ``breaks[b]`` says whether byte ``b`` separates words."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    binary = pa.types.is_binary(texts.type) or pa.types.is_large_binary(texts.type)
+    texts = pc.fill_null(texts, b"" if binary else "").cast(pa.large_binary() if binary else pa.large_string())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]] if data is not None and bounds[-1] > bounds[0] else np.zeros(0, np.uint8)
