@@ -22,6 +22,9 @@ def words(text: Column) -> Column:
 
 def shingle_hashes(tokens: Column, size: int) -> Column:
     """A 64-bit hash of every run of ``size`` words; empty when there are fewer words."""
-    last = F.size(tokens) - size
-    run = lambda i: F.xxhash64(*[tokens[i + k] for k in range(size)])
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), run)).otherwise(F.array().cast("array<bigint>"))
+    def hashes(w: Column) -> Column:
+        last = F.size(w) - size
+        run = lambda i: F.xxhash64(*[w[i + k] for k in range(size)])
+        return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), run)).otherwise(F.array().cast("array<bigint>"))
+
+    return let(tokens, hashes)
