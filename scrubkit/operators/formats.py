@@ -98,17 +98,21 @@ def first_rows_sample(df: DataFrame, id_col: str, cols: Sequence[str], n: int,
     prefix_rows = max(4 * n, 256)
     sel = [qcol(id_col).alias("_id"), *[qcol(c) for c in cols]]
     got = df.select(*sel).orderBy("_id").limit(prefix_rows).collect()
-    rows = {r["_id"]: r for r in got}
+    schema = df.select(*sel).schema
+    rows, sparse = [tuple(r) for r in got], []
     if len(got) == prefix_rows:
-        pdf = spark.createDataFrame(got, df.select(*sel).schema) if got else None
-        counts = pdf.agg(*[F.count_if(present(qcol(c))).alias(f"_n{i}") for i, c in enumerate(cols)]).first() if pdf else None
-        sparse = [c for i, c in enumerate(cols) if counts is None or counts[f"_n{i}"] < n]
-        if sparse:
-            parts = [df.where(present(qcol(c))).select(*sel).orderBy("_id").limit(n) for c in sparse]
-            for r in reduce(DataFrame.unionAll, parts).collect():
-                rows.setdefault(r["_id"], r)
-    ordered = [rows[k] for k in sorted(rows)]
-    return spark.createDataFrame(ordered, df.select(*sel).schema).withColumnRenamed("_id", id_col)
+        counts = spark.createDataFrame(got, schema).agg(
+            *[F.count_if(present(qcol(c))).alias(f"_n{i}") for i, c in enumerate(cols)]).first()
+        sparse = [i for i, c in enumerate(cols) if counts[f"_n{i}"] < n]
+    if sparse:
+        # each value comes from one place only: sparse columns from their own rescans, all others from the prefix
+        rows = [tuple(None if i - 1 in sparse else v for i, v in enumerate(r)) for r in rows]
+        parts = [df.where(present(qcol(cols[k]))).select(qcol(id_col).alias("_id"), *[
+            (qcol(c) if i == k else F.lit(None).cast(schema[i + 1].dataType)).alias(c) for i, c in enumerate(cols)])
+            .orderBy("_id").limit(n) for k in sparse]
+        rows += [tuple(r) for r in reduce(DataFrame.unionAll, parts).collect()]
+    rows.sort(key=lambda r: (r[0] is not None, r[0]) if r[0] is not None else (False, 0))
+    return spark.createDataFrame(rows, schema).withColumnRenamed("_id", id_col)
 
 
 def first_values_flags(df: DataFrame, id_col: str, cols: Sequence[str], flags: dict[str, callable],
@@ -272,6 +276,12 @@ def _date_stage(ch: _Chain, cfg: CorrectionConfig) -> None:
     ch.apply(new, changed)
 
 
+def whole_number(v):
+    """The text as BIGINT without passing through floating point; null unless it is whole and in range."""
+    exact = numeric_text(v).try_cast("decimal(38,10)")
+    return F.when(exact == exact.cast("decimal(38,0)"), exact.cast("decimal(38,0)").try_cast("long"))
+
+
 def type_decisions(df: DataFrame, cols: Sequence[str]) -> dict[str, dict]:
     """One aggregate over all rows: numeric parse share, wholeness and boolean candidacy per column."""
     if not cols:
@@ -284,8 +294,7 @@ def type_decisions(df: DataFrame, cols: Sequence[str]) -> dict[str, dict]:
         aggs += [
             F.count(v).alias(f"nn{i}"),
             F.count(num).alias(f"np{i}"),
-            F.coalesce(F.bool_and(F.when(num.isNotNull(), (num == F.floor(num)) & (F.abs(num) < 9.0e18))),
-                       F.lit(True)).alias(f"wh{i}"),
+            F.coalesce(F.bool_and(F.when(num.isNotNull(), whole_number(v).isNotNull())), F.lit(True)).alias(f"wh{i}"),
             F.count_if(v.isNotNull() & tok.isNull()).alias(f"nb{i}"),
             F.slice(F.collect_set(F.when(tok.isNotNull(), v)), 1, 3).alias(f"bv{i}"),
         ]
@@ -310,7 +319,7 @@ def _type_stage(ch: _Chain) -> None:
         d = dec[c]
         if d["numeric"]:
             num = numeric_text(v).try_cast("double")
-            nv = num.cast("long") if d["integral"] else num
+            nv = whole_number(v) if d["integral"] else num
             shown = nv.cast("string")
             new[c] = nv
             changed[c] = (OP_NUMERIC, ~v.eqNullSafe(shown))

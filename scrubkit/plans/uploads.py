@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scrubkit.operators import formats as fmt
 from scrubkit.plans.pipeline import PipelineConfig, run_cleaning
 from scrubkit.sources import uploads as up
-from scrubkit.sources.tables import output_dir, read_table, shared_dir
+from scrubkit.sources.tables import output_dir, read_table, shared_dir, table_exists
 
 
 def _classified(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,11 +77,9 @@ def ingest_uploads_job(spark: SparkSession, folder: str, out_dir: str | None = N
     files = read_table(spark, folder, "upload_files")
     lines = read_table(spark, folder, "upload_lines")
     loaded_path = f"{out}/loaded_files"
-    try:
-        loaded = spark.read.parquet(loaded_path)
-        todo = files.join(loaded.select("file_id"), "file_id", "left_anti")
-    except Exception:
-        todo = files
+    todo = files
+    if table_exists(spark, loaded_path):
+        todo = files.join(spark.read.parquet(loaded_path).select("file_id"), "file_id", "left_anti")
     batch = todo.select("file_id").distinct()
     if not batch.isEmpty():
         cl = up.classified_lines(todo, lines.join(batch, "file_id", "left_semi"))

@@ -54,3 +54,9 @@ def remove_scratch(spark: SparkSession, folder: str) -> None:
     """Delete a folder that the calling job made itself in this run, in whatever storage it lies."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def table_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` exists; any trouble in reaching the storage is raised."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)

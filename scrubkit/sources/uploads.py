@@ -5,8 +5,7 @@ doubled inner quotes), ``headerless`` (comma plus space, fixed census names)
 and ``semicolon`` (semicolon-separated, quoted text, header first).  A line
 delivered twice counts once, a final carriage return is dropped, blank lines
 are skipped, and lines with the wrong field count or an unclosed quote are
-set aside with a reason.  Splitting is a regex split on separators followed by
-an even number of quotes, so it stays a JVM expression per line.
+set aside with a reason.  Splitting is a JVM expression that reads a line once.
 """
 
 from __future__ import annotations
@@ -32,7 +31,9 @@ SEPARATORS = {"header": ",", "headerless": ",", "semicolon": ";"}
 
 
 def _split(line: Column, sep: str) -> Column:
-    return F.split(line, sep + r'(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+    """Fields from left to right: a quote hides separators until the next quote or the end of the line."""
+    field = sep + r'((?:[^"' + sep + r']++|"[^"]*+(?:"|$))*+)'
+    return F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(field), F.lit(1))
 
 
 def unquote(field: Column) -> Column:

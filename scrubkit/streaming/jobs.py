@@ -8,6 +8,7 @@ record, so a replayed step rewrites the same partition instead of appending.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from scrubkit.functions.columns import qcol
 from scrubkit.functions.text import is_corrector_marker
+from scrubkit.sources.tables import table_exists
 
 
 def group_key(cols: Sequence[str]) -> Column:
@@ -49,23 +51,23 @@ def stream_first_arrivals(stream: DataFrame, key_cols: Sequence[str], order_cols
     return final.select("_best.*")
 
 
-def stream_window_counts(stream: DataFrame, time_col: str, window: str, counts: dict[str, Column],
-                         out_dir: str, watermark: str = "7 days") -> DataFrame:
-    """Per event-time window: row count and the given conditional counts, over a whole stream."""
-    # event time must be a TIMESTAMP for watermarks; windows align to the hour either way
-    stream = stream.withColumn("_event", qcol(time_col).cast("timestamp"))
-    w = F.window("_event", window)
-    agg = (stream.withWatermark("_event", watermark).groupBy(w.alias("w"))
+def stream_hourly_counts(stream: DataFrame, time_col: str, counts: dict[str, Column], out_dir: str) -> DataFrame:
+    """Per hour of ``time_col``: row count and the given conditional counts, over a whole stream.
+
+    Hours stay open for good, so a row counts in its own hour however late it
+    arrives; the state holds one row per hour.
+    """
+    t = f"`{time_col}`"
+    start = F.expr(f"{t} - make_dt_interval(0, 0, extract(MINUTE FROM {t}), extract(SECOND FROM {t}))")
+    agg = (stream.groupBy(start.alias("window_start"))
            .agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(k) for k, c in counts.items()]))
     q = (agg.writeStream.outputMode("update").option("checkpointLocation", f"{out_dir}/checkpoint")
          .foreachBatch(_batch_writer(f"{out_dir}/updates")).trigger(availableNow=True).start())
     q.awaitTermination()
     upd = stream.sparkSession.read.parquet(f"{out_dir}/updates")
-    # running counts only grow, so the largest emission of a window is its final value
-    final = upd.groupBy("w").agg(F.max(F.struct("rows", *counts.keys())).alias("_v"))
-    ntz = stream.schema[time_col].dataType.simpleString() == "timestamp_ntz"
-    cast = (lambda c: c.cast("timestamp_ntz")) if ntz else (lambda c: c)
-    return final.select(cast(F.col("w.start")).alias("window_start"), cast(F.col("w.end")).alias("window_end"), "_v.*")
+    # running counts only grow, so the largest emission of an hour is its final value
+    final = upd.groupBy("window_start").agg(F.max(F.struct("rows", *counts.keys())).alias("_v"))
+    return final.select("window_start", F.expr("window_start + INTERVAL 1 HOUR").alias("window_end"), "_v.*")
 
 
 def missing_marker(c: str) -> Column:
@@ -73,42 +75,34 @@ def missing_marker(c: str) -> Column:
     return v.isNull() | is_corrector_marker(v)
 
 
-def incremental_first_by_step(spark: SparkSession, rows: DataFrame, step_col: str, steps: Sequence[int],
-                              key_cols: Sequence[str], id_col: str, carry: Sequence[str], out_dir: str) -> DataFrame:
-    """Keep each row unless an equal row was kept in an earlier step or earlier in its own step.
+def incremental_firsts(spark: SparkSession, rows: DataFrame, unit_col: str, order_cols: Sequence[str],
+                       key_cols: Sequence[str], carry: Sequence[str], out_dir: str) -> DataFrame:
+    """The earliest row (by ``order_cols``) of every group of equal ``key_cols``, over all deliveries so far.
 
-    ``rows`` is first written partitioned by step (one pass); each step then
-    reads only its partition, anti-joins the keys already kept, appends its
-    kept rows as the step's partition and records the step as committed.  A
-    restart skips committed steps; a replayed step overwrites its partition.
+    Deliveries are told apart by ``unit_col``.  A call reads only those that are
+    new or have grown since they were recorded, reduces them to their first row
+    per group in one batch, and then records them with the batch.  The result is
+    the least row over all recorded batches.  It therefore does not depend on
+    how the deliveries were spread over calls, and a stopped call leaves nothing
+    that counts.
     """
-    staged = f"{out_dir}/staged"
-    try:
-        spark.read.parquet(staged)
-    except Exception:
-        (rows.select(qcol(step_col).alias("_step"), group_key(key_cols).alias("_key"), qcol(id_col),
-                     *[qcol(c) for c in carry if c != id_col])
-         .write.mode("overwrite").partitionBy("_step").parquet(staged))
-    committed_path = f"{out_dir}/committed"
-    try:
-        done = {r["_step"] for r in spark.read.parquet(committed_path).select("_step").collect()}
-    except Exception:
-        done = set()
-    clean = f"{out_dir}/clean"
-    for step in steps:
-        if step in done:
-            continue
-        batch = spark.read.parquet(staged).where(F.col("_step") == step)
-        best = batch.groupBy("_key").agg(F.min(F.struct(qcol(id_col), *[qcol(c) for c in carry if c != id_col])).alias("_r"))
-        try:
-            seen = spark.read.parquet(clean).where(F.col("_step") != step).select("_key")
-            best = best.join(seen, "_key", "left_anti")
-        except Exception:
-            pass
-        (best.select(F.lit(step).alias("_step"), "_key", "_r.*").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_step").parquet(clean))
-        spark.createDataFrame([(step,)], "_step int").write.mode("append").parquet(committed_path)
-    return spark.read.parquet(clean).drop("_key", "_step")
+    recorded, firsts = f"{out_dir}/recorded", f"{out_dir}/firsts"
+    now = rows.groupBy(qcol(unit_col).alias("_unit")).agg(F.count(F.lit(1)).alias("_n"))
+    if table_exists(spark, recorded):
+        before = spark.read.parquet(recorded).groupBy("_unit").agg(F.max("_n").alias("_seen"))
+        same = F.col("n._unit").eqNullSafe(F.col("b._unit")) & (F.col("_seen") >= F.col("_n"))
+        now = now.alias("n").join(before.alias("b"), same, "left_anti")
+    batch = uuid.uuid4().hex
+    new = now.withColumn("_batch", F.lit(batch)).collect()  # one row per delivery
+    if new:
+        due = spark.createDataFrame(new, now.withColumn("_batch", F.lit(batch)).schema)
+        part = rows.join(due.select("_unit"), qcol(unit_col).eqNullSafe(F.col("_unit")), "left_semi")
+        best = F.min(F.struct(*[qcol(c) for c in order_cols], *[qcol(c) for c in carry if c not in order_cols]))
+        part.groupBy(group_key(key_cols).alias("_key")).agg(best.alias("_r")).write.parquet(f"{firsts}/_batch={batch}")
+        due.write.mode("append").parquet(recorded)
+    done = spark.read.parquet(recorded).select("_batch").distinct()
+    kept = spark.read.parquet(firsts).join(done, "_batch", "left_semi")
+    return kept.groupBy("_key").agg(F.min("_r").alias("_r")).select("_r.*")
 
 
 def upsert_latest(spark: SparkSession, target: str, updates: DataFrame, key: str, order_col: str,
@@ -117,19 +111,18 @@ def upsert_latest(spark: SparkSession, target: str, updates: DataFrame, key: str
 
     The table is stored in hash buckets of the key; a merge rewrites only the
     buckets the updates touch (read, merge, stage, dynamic overwrite), so it
-    updates in place and applying the same input again changes nothing.
+    updates in place and applying the same input again changes nothing.  Columns
+    that only one side has are null in the other's rows.
     """
-    cols = updates.columns
-    upd = updates.withColumn("_bucket", F.pmod(F.xxhash64(qcol(key)), F.lit(buckets)))
-    try:
-        current = spark.read.parquet(target)
-        touched = upd.select("_bucket").distinct()
-        base = current.join(touched, "_bucket", "left_semi").select(*cols, "_bucket").unionByName(upd)
-    except Exception:
-        base = upd
+    base = updates.withColumn("_bucket", F.pmod(F.xxhash64(qcol(key)), F.lit(buckets)))
+    if table_exists(spark, target):
+        current = spark.read.option("mergeSchema", True).parquet(target)
+        touched = base.select("_bucket").distinct()
+        base = current.join(touched, "_bucket", "left_semi").unionByName(base, allowMissingColumns=True)
+    cols = [c for c in base.columns if c != "_bucket"]
     merged = base.groupBy(qcol(key), "_bucket").agg(F.max_by(F.struct(*[qcol(c) for c in cols]), qcol(order_col)).alias("_r"))
     staged = f"{target}__staging"
     merged.select("_r.*", "_bucket").write.mode("overwrite").parquet(staged)
     (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_bucket").parquet(target))
-    return spark.read.parquet(target).drop("_bucket")
+    return spark.read.option("mergeSchema", True).parquet(target).drop("_bucket")
