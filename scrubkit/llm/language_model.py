@@ -268,8 +268,8 @@ def train(docs: DataFrame, text: str, frequent: np.ndarray, spelling_bits: int =
         for _, t in _tokens(batches, 0):
             rank = known.of(t.hashes)
             seen += np.bincount(known.states(rank, t.first) * (known.size + 1) + rank, minlength=cells)
-            for _, slots, bits in spelling(own, *rare_words(t, rank)):
-                own.add(slots, bits)
+            steps = list(spelling(own, *rare_words(t, rank)))
+            own.add(np.concatenate([x[1] for x in steps]), np.concatenate([x[2] for x in steps]))
         for base, zeros, ones in ((0, np.zeros(cells), seen), (cells, *own.counts)):
             used = np.flatnonzero((zeros > 0) | (ones > 0))
             yield pa.RecordBatch.from_arrays([pa.array((used + base).astype(np.int32)), *[pa.array(x[used].astype(np.float32)) for x in (zeros, ones)]], ["slot", "zeros", "ones"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scrubkit.llm.staging import documents, stage
 from scrubkit.llm.tokens import Encoder, tokenizer_file
+from scrubkit.llm.word_arrays import slices
 
 BLOCK = 4096
 
@@ -19,8 +20,9 @@ def encoded_lengths(df: DataFrame, text: str, tokenizer: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder.of(tokenizer)
         for batch in batches:
-            sizes = [len(encoder.encode(t.as_py())) // encoder.dtype.itemsize for t in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(sizes, pa.int64())], ["n_tokens"])
+            for i, j in slices(batch.column(0)):
+                sizes = [len(ids) // encoder.dtype.itemsize for ids in encoder.encode(batch.column(0)[i:j].to_pylist())]
+                yield pa.RecordBatch.from_arrays([pa.array(sizes, pa.int64())], ["n_tokens"])
 
     return df.select(F.col(text)).mapInArrow(count, "n_tokens long")
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from scrubkit.llm.staging import documents, scratch_folder, stage
 from scrubkit.llm.tokens import Encoder, tokenizer_file
+from scrubkit.llm.word_arrays import slices
 
 # Constants of the zstandard format: skippable frames, and the end of a seek table.
 IDS_FRAME, SEEK_FRAME, SEEK_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -122,10 +123,11 @@ def write_token_files(df: DataFrame, folder: str, order: list[Column], tokenizer
         with fs.open_output_stream(at, compression=None) as out:
             file = TokenFile(out, encoder.dtype)
             while first is not None:
-                for key, value in zip(first.column(0).to_pylist(), first.column(1)):
-                    ids = encoder.encode(value.as_py()) + end
-                    tokens += len(ids) // encoder.dtype.itemsize
-                    file.add(key, ids)
+                for i, j in slices(first.column(1)):
+                    part = first.slice(i, j - i)
+                    for key, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
+                        tokens += len(ids) // encoder.dtype.itemsize + 1
+                        file.add(key, ids + end)
                 first = next(batches, None)
             file.close()
         yield pa.RecordBatch.from_pylist([{"part": task.partitionId(), "path": path, "documents": len(file.ids), "tokens": tokens}])

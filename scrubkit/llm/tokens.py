@@ -9,13 +9,17 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Iterable
 
 import numpy as np
 
-# Unicode white space; a piece is a word with the one space before it, or white space up to that space.
+# A piece is a word with the one space before it, or white space up to that space.  Plain letters before a space,
+# full stop or comma are a piece of their own, so that a word is the same piece wherever it stands in a sentence.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-_KEPT_PIECES, _KEPT_LENGTH = 300_000, 64
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+_PIECES = re.compile(f" ?[{_LETTERS}]+(?=[ .,\n])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_KEPT_PIECES = 1_000_000
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -23,32 +27,32 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class Encoder(dict):
-    """Maps a piece of text to its token ids as packed little-endian bytes; remembers the pieces it has seen."""
+class Encoder:
+    """Encodes texts as packed little-endian token ids and remembers the pieces it has seen."""
 
     _by_path: dict[str, Encoder] = {}
 
     def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.known: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, path: str) -> Encoder:
         """The encoder of this process for ``path``."""
         return cls._by_path.get(path) or cls._by_path.setdefault(path, cls(path))
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
-        if len(piece) <= _KEPT_LENGTH:
-            if len(self) >= _KEPT_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        """Packed ids of ``text``; a null text has none."""
-        return b"".join(map(self.__getitem__, _PIECES.findall(text or "")))
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """Packed ids of every text; a null text has none."""
+        pieces = [_PIECES.findall(t or "") for t in texts]
+        if len(self.known) > _KEPT_PIECES:
+            self.known.clear()
+        new = list(set().union(*pieces) - self.known.keys())
+        code = self.dtype.char
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[piece] = array(code, found.ids).tobytes()
+        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
