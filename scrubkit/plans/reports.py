@@ -67,7 +67,7 @@ def profile_struct(df: DataFrame, compare_cols: Sequence[str] | None = None) ->
 
 def profile_json(df: DataFrame, compare_cols: Sequence[str] | None = None) -> DataFrame:
     """One row, column ``report``: the profile as a JSON string."""
-    return profile_struct(df, compare_cols).select(F.to_json("report").alias("report"))
+    return profile_struct(df, compare_cols).select(F.to_json("report", {"ignoreNullFields": "false"}).alias("report"))
 
 
 def corrections_report(log: DataFrame) -> DataFrame:

@@ -18,18 +18,24 @@ def csv_ready(df: DataFrame) -> DataFrame:
     ])
 
 
+CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """A folder of CSV files, each starting with the header; fields quoted only when needed."""
-    (csv_ready(df).write.mode("overwrite")
-     .option("header", True).option("quote", '"').option("escape", '"')
-     .option("nullValue", "").option("emptyValue", '""')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    csv_ready(df).write.mode("overwrite").option("header", True).options(**CSV_OPTIONS).csv(path)
+
+
+def csv_lines(df: DataFrame) -> DataFrame:
+    """``line``: every row as ``write_csv`` writes it, one row each even where a field holds a line feed."""
+    ready = csv_ready(df)
+    return ready.select(F.to_csv(F.struct(*[qcol(c) for c in ready.columns]), CSV_OPTIONS).alias("line"))
 
 
 def write_json_report(report: DataFrame, path: str) -> None:
     """Write a one-row report DataFrame as a single JSON document."""
-    report.coalesce(1).write.mode("overwrite").json(path)
+    report.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
 def write_json_text(doc: Column, one_row: DataFrame, path: str) -> None:
