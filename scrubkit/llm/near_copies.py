@@ -76,8 +76,8 @@ class BkTree:
 
 
 def links_in_file(values: list[int], radius: int) -> list[tuple[int, int]]:
-    """Links that connect all ``values`` chained within ``radius``, one fewer than members for each chain."""
-    tree, parent, links = BkTree(), {}, []
+    """For each chain of ``values`` within ``radius``, links from its least member to all others."""
+    tree, parent = BkTree(), {}
 
     def top(x: int) -> int:
         while parent[x] != x:
@@ -89,11 +89,9 @@ def links_in_file(values: list[int], radius: int) -> list[tuple[int, int]]:
         parent[value] = value
         for other in tree.within(value, radius):
             a, b = top(value), top(other)
-            if a != b:
-                parent[max(a, b)] = min(a, b)
-                links.append((value, other))
+            parent[max(a, b)] = min(a, b)
         tree.add(value)
-    return links
+    return [(top(value), value) for value in values if top(value) != value]
 
 
 def _masks(radius: int) -> list[int]:
