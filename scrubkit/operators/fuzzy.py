@@ -163,7 +163,6 @@ def fuzzy_pairs(
     exact_cols: Sequence[str] = (),
     with_min_score: bool = False,
     work_dir: str | None = None,
-    broadcast_limit: int = 2_000_000,
 ) -> DataFrame:
     """All pairs ``id1 < id2`` whose every field passes at ``threshold`` and whose mean is below 1.
 
@@ -173,9 +172,7 @@ def fuzzy_pairs(
     to any higher one.
 
     The tuple pairs are written once under ``work_dir`` (the shared scratch
-    folder by default) and the tuples they name are counted: up to
-    ``broadcast_limit`` tuples, the lookup from normalised values to tuple ids
-    is broadcast and the rows are matched map-side, without shuffling them.
+    folder by default); only rows of the tuples they name are joined back.
     """
     from scrubkit.sources.tables import cut_lineage, output_dir
 
@@ -186,9 +183,6 @@ def fuzzy_pairs(
     lookup = (pairs.select(F.col("_ka").alias("_k"), F.col("_va").alias("_v"), F.col("_xa").alias("_x"))
               .unionByName(pairs.select(F.col("_kb").alias("_k"), F.col("_vb").alias("_v"), F.col("_xb").alias("_x")))
               .dropDuplicates(["_k"]))
-    n = lookup.count()
-    if n <= broadcast_limit:
-        lookup = F.broadcast(lookup)
     fields = list(fields)
     pinned = [c for c in exact_cols if c not in fields]
     norm = normalized_fields(df, id_col, fields + pinned)

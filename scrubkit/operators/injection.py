@@ -20,7 +20,6 @@ from scrubkit.operators.duplicates import remove_duplicates
 from scrubkit.operators.sampling import seeded_order
 
 TRUTH_SCHEMA = "kind string, id1 bigint, id2 bigint"
-MAX_DICTIONARY_ROWS = 100_000
 
 
 def base_sample(df: DataFrame, id_col: str, keys: Sequence[str], n_base: int = 500, seed: int = 42,
@@ -34,14 +33,10 @@ def base_sample(df: DataFrame, id_col: str, keys: Sequence[str], n_base: int = 5
 
 
 def dictionary(typos: DataFrame) -> DataFrame:
-    """One entry per (column_name, lower-cased value); size-checked so it may be broadcast."""
-    d = typos.select(
+    """One entry per (column_name, lower-cased value)."""
+    return typos.select(
         F.col("column_name"), F.lower(strip_ws(F.col("value"))).alias("_key"), F.array_distinct("variants").alias("variants")
     ).dropDuplicates(["column_name", "_key"])
-    n = d.count()
-    if n > MAX_DICTIONARY_ROWS:
-        return d
-    return F.broadcast(d)
 
 
 def inject(base: DataFrame, typos: DataFrame | None, typo_cols: Sequence[str], n_base: int = 500,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubkit.functions.text import strip_ws
@@ -46,19 +46,17 @@ def labelled_pairs(verdicts: DataFrame, ids: DataFrame, id_col: str) -> DataFram
 
 
 def sweep(scored_labels: DataFrame, thresholds: Sequence[float]) -> DataFrame:
-    """Confusion counts and metrics per threshold.
+    """Confusion counts and metrics, one row per threshold even without labels.
 
     ``scored_labels`` has ``positive``, ``min_score`` (lowest field score, -1 on
     a veto) and ``identical``; a pair is detected at t when its lowest score
     reaches t and not every field is equal.
     """
-    ts = F.array(*[F.lit(float(t)) for t in thresholds])
-    x = scored_labels.select("positive", "min_score", "identical", F.explode(ts).alias("threshold"))
-    det = (F.col("min_score") >= F.col("threshold")) & ~F.col("identical")
-    counts = x.groupBy("threshold").agg(
-        F.count_if(det & F.col("positive")).cast("long").alias("tp"),
-        F.count_if(det & ~F.col("positive")).cast("long").alias("fp"),
-        F.count_if(~det & F.col("positive")).cast("long").alias("fn"),
-        F.count_if(~det & ~F.col("positive")).cast("long").alias("tn"),
-    )
+    def at(t: float) -> Column:
+        found = (F.col("min_score") >= t) & ~F.col("identical")
+        cells = {"tp": found & F.col("positive"), "fp": found & ~F.col("positive"),
+                 "fn": ~found & F.col("positive"), "tn": ~found & ~F.col("positive")}
+        return F.struct(F.lit(t).alias("threshold"), *[F.count_if(c).cast("long").alias(n) for n, c in cells.items()])
+
+    counts = scored_labels.agg(F.array(*[at(t) for t in dict.fromkeys(map(float, thresholds))]).alias("_rows")).select(F.inline("_rows"))
     return with_metrics(counts).select("threshold", "tp", "fp", "fn", "tn", "precision", "recall", "f1")

@@ -15,7 +15,7 @@ from scrubkit.functions.text import apply_case, is_corrector_marker, numeric_tex
 from scrubkit.operators import duplicates as dup
 from scrubkit.operators import formats as fmt
 from scrubkit.operators import fuzzy, profile, sampling
-from scrubkit.sources.tables import read_table
+from scrubkit.sources.tables import cut_lineage, output_dir, read_table
 
 TABLE = "census_records"
 ID = "record_id"
@@ -46,18 +46,25 @@ def detect_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return dup.detect_duplicates(df, ID, attributes(df))
 
 
-def remove_duplicates(spark: SparkSession, folder: str, keep: str = "first") -> DataFrame:
-    """Records left after dropping exact repeats, keeping the first, last or none per group."""
+def remove_duplicates(spark: SparkSession, folder: str, keep: str = "first", out_dir: str | None = None) -> DataFrame:
+    """Records left after dropping exact repeats, keeping the first, last or none per group; the step is logged."""
     df = load(spark, folder)
-    return dup.remove_duplicates(df, ID, attributes(df), keep)
+    return with_removal_log(df, dup.remove_duplicates(df, ID, attributes(df), keep), "remove_exact_duplicates", keep, out_dir)
 
 
 def removal_log(before: DataFrame, after: DataFrame, step: str, keep: str) -> DataFrame:
     """One-row log of a removal step: rows removed and the keep rule."""
-    b = before.agg(F.count(F.lit(1)).alias("_b"))
-    a = after.agg(F.count(F.lit(1)).alias("_a"))
-    return b.join(a).select(F.lit(step).alias("step"), (F.col("_b") - F.col("_a")).alias("rows_removed"),
-                            F.lit(keep).alias("keep"))
+    rows = before.select(F.lit(1).alias("n")).unionAll(after.select(F.lit(-1).alias("n")))
+    return rows.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows_removed")).select(F.lit(step).alias("step"), "rows_removed",
+                                                                                   F.lit(keep).alias("keep"))
+
+
+def with_removal_log(before: DataFrame, after: DataFrame, step: str, keep: str, out_dir: str | None = None) -> DataFrame:
+    """``after``, written to ``rows`` in the output folder, with the log of its removal step beside it in ``log``."""
+    out = output_dir(before.sparkSession, out_dir, step)
+    kept = cut_lineage(after, f"{out}/rows")
+    removal_log(before, kept, step, keep).write.mode("overwrite").parquet(f"{out}/log")
+    return kept
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,9 +162,12 @@ def before_after_sample(spark: SparkSession, folder: str, n: int = 5) -> DataFra
     """Old and new text of every changed column for the first n records."""
     df = load(spark, folder)
     res = fmt.correct_formats(df, ID, protect=META)
-    changed = [c for c in dict.fromkeys(r["column"] for r in res.log.collect()) if c in df.columns]
+    logged = {r["column"] for r in res.log.collect()}
+    # Missing-value markers are logged for all columns together; a column that held some has fewer values afterwards.
+    before, after = (d.agg(*[F.count(qcol(c)).alias(f"n{i}") for i, c in enumerate(df.columns)]).first() for d in (df, res.df))
+    changed = [c for c, x, y in zip(df.columns, before, after) if c in logged or x != y]
     if not changed:
-        changed = []
+        return spark.createDataFrame([], f"{ID} bigint, column string, before string, after string")
     first = df.orderBy(ID).limit(n)
     after = res.df.join(first.select(ID), ID, "left_semi")
     def txt(d: DataFrame, c: str):
@@ -178,11 +188,11 @@ def detect_fuzzy_duplicates(spark: SparkSession, folder: str, threshold: float =
 
 
 def remove_fuzzy_duplicates(spark: SparkSession, folder: str, keep: str = "first",
-                            pairs: DataFrame | None = None) -> DataFrame:
-    """Records left after dropping the later (keep first) or earlier (keep last) record of each pair."""
+                            pairs: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """Records left after dropping the later (keep first) or earlier (keep last) record of each pair; the step is logged."""
     df = load(spark, folder)
     p = pairs if pairs is not None else fuzzy.fuzzy_pairs(df, ID, FIELDS, THRESHOLD)
-    return drop_pair_members(df, p, keep)
+    return with_removal_log(df, drop_pair_members(df, p, keep), "remove_fuzzy_duplicates", keep, out_dir)
 
 
 def drop_pair_members(df: DataFrame, pairs: DataFrame, keep: str = "first") -> DataFrame:
