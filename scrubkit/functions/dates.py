@@ -38,9 +38,13 @@ def parse_date(c: Column, extra_layouts: tuple[tuple[str, str], ...] = ()) -> Co
     return F.coalesce(*[_try_layout(t, fmt, shape) for fmt, shape in DATE_LAYOUTS + tuple(extra_layouts)])
 
 
-def standardize_date_text(c: Column) -> Column:
-    """Render a mixed-layout date as dd/MM/yyyy text; unreadable values become null."""
-    return F.date_format(parse_date(c), OUTPUT_FORMAT)
+def standardize_date_text(c: Column, extra_layouts: tuple[tuple[str, str], ...] = ()) -> Column:
+    """Render a mixed-layout date as dd/MM/yyyy text; unreadable values become null.
+
+    ``extra_layouts`` are further pairs of a Spark datetime pattern and the
+    shape (a regular expression) that a value must have; they are tried last.
+    """
+    return F.date_format(parse_date(c, extra_layouts), OUTPUT_FORMAT)
 
 
 # Parts of a column name that suggest it holds dates.

@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 from scrubkit.functions.columns import is_numeric, is_string, qcol
 from scrubkit.functions.text import PROFILER_MARKERS, is_profiler_missing
 from scrubkit.operators.duplicates import duplicate_count
+from scrubkit.operators.quantiles import exact_quantiles, fences
+
+QUARTILES = (0.25, 0.5, 0.75)
 
 
 def markers_with(extra: Iterable[str] | None) -> tuple[str, ...]:
@@ -105,7 +108,7 @@ def profile_numeric(df: DataFrame, cols: Sequence[str] | None = None, exclude: S
     """Per numeric column: count, mean, std, min, q25, median, q75, max, skewness.
 
     Mean, std and skewness are rounded to 4 decimals.  Quartiles interpolate
-    linearly between order statistics (``percentile``); with ``approximate``
+    linearly between order statistics, found in a second pass; with ``approximate``
     they are ``percentile_approx`` values whose rank error is at most
     ``n / accuracy``.  Skewness is the adjusted sample form
     ``g1 * sqrt(n(n-1)) / (n-2)``: null below three values, 0 for a constant column.
@@ -119,10 +122,7 @@ def profile_numeric(df: DataFrame, cols: Sequence[str] | None = None, exclude: S
     aggs = []
     for i, c in enumerate(names):
         x = _clean_numeric(df, c)
-        if approximate:
-            q = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
-        else:
-            q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+        q = F.percentile_approx(x, list(QUARTILES), accuracy) if approximate else fences(x, QUARTILES)
         aggs += [
             F.count(x).alias(f"n{i}"),
             F.avg(x).alias(f"mean{i}"),
@@ -133,6 +133,12 @@ def profile_numeric(df: DataFrame, cols: Sequence[str] | None = None, exclude: S
             F.skewness(x).alias(f"g{i}"),
         ]
     one = df.agg(*aggs)
+    if not approximate:
+        row = one.first().asDict()
+        exact = exact_quantiles(df, {c: _clean_numeric(df, c) for c in names}, {c: row[f"n{i}"] for i, c in enumerate(names)},
+                                {c: row[f"q{i}"] for i, c in enumerate(names)}, QUARTILES)
+        row |= {f"q{i}": exact.get(names[i], [None] * len(QUARTILES)) for i in range(len(names))}
+        one = df.sparkSession.createDataFrame([tuple(row[c] for c in one.columns)], one.schema)
     entries = []
     for i, c in enumerate(names):
         n = F.col(f"n{i}")

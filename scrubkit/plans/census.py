@@ -27,6 +27,7 @@ FIELDS = (
 )
 CATEGORIES = ("workclass", "education", "marital_status", "occupation", "relationship", "race", "sex", "native_country")
 TYPO_COLUMNS = ("workclass", "education", "marital_status", "occupation")
+NUMBERS = ("age", "fnlwgt", "education_num", "capital_loss", "hours_per_week")
 THRESHOLD = 0.8
 
 
@@ -187,6 +188,15 @@ def detect_fuzzy_duplicates(spark: SparkSession, folder: str, threshold: float =
     return fuzzy.fuzzy_pairs(load(spark, folder), ID, FIELDS, threshold)
 
 
+def fuzzy_pairs_with_revisions(spark: SparkSession, folder: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Fuzzy pairs over the census and its revisions together, where sex and income have to be equal.
+
+    The pinned fields join the blocking key, so blocks are smaller than without them.
+    """
+    rows = load(spark, folder).unionByName(read_table(spark, folder, "census_revisions"))
+    return fuzzy.fuzzy_pairs(rows, ID, FIELDS, threshold, exact_cols=("sex", "income"))
+
+
 def remove_fuzzy_duplicates(spark: SparkSession, folder: str, keep: str = "first",
                             pairs: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
     """Records left after dropping the later (keep first) or earlier (keep last) record of each pair; the step is logged."""
@@ -280,11 +290,14 @@ def missing_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return profile.missing_ranking(load(spark, folder))
 
 
+def profile_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact profile of the number columns; quartiles included."""
+    return profile.profile_numeric(load(spark, folder), NUMBERS)
+
+
 def approx_profile_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Exact count, mean and extremes with approximate quartiles (rank error at most n/10000)."""
-    df = load(spark, folder)
-    cols = ["age", "fnlwgt", "education_num", "capital_loss", "hours_per_week"]
-    return profile.profile_numeric(df, cols, approximate=True, rounded=False).select(
+    return profile.profile_numeric(load(spark, folder), NUMBERS, approximate=True, rounded=False).select(
         "column", "count", F.col("mean"), "min", "max", "q25", "median", "q75")
 
 
@@ -373,3 +386,13 @@ TEXT_MISSING_SQL = " UNION ALL ".join(
     for c in ("interview_date", "workclass", "education", "marital_status", "occupation", "relationship", "race",
               "sex", "capital_gain", "native_country", "income", "notes")
 )
+
+# Numeric profile of the number columns.
+NUMERIC_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, count({c}) AS count, round(avg({c}), 4) AS mean, round(stddev_samp({c}), 4) AS std, "
+    f"CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS median, "
+    f"quantile_cont({c}, 0.75) AS q75, CAST(max({c}) AS DOUBLE) AS max, "
+    f"CASE WHEN count({c}) < 3 THEN NULL WHEN min({c}) = max({c}) THEN 0.0 ELSE round(skewness({c}), 4) END AS skewness "
+    f"FROM census_records"
+    for c in NUMBERS
+)

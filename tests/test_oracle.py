@@ -17,12 +17,15 @@ CASES = [
     (census_labels.merge_pair_reviews, census_labels.CURRENT_VERDICTS_SQL, ["pair_reviews"]),
     (campaign.contact_resends, campaign.RESENT_CONTACTS_SQL, ["campaign_contacts"]),
     (campaign.profile_numeric, campaign.NUMERIC_PROFILE_SQL, ["campaign_contacts"]),
+    (campaign.campaign_outliers, campaign.OUTLIERS_SQL, ["campaign_contacts"]),
+    (census.profile_numeric, census.NUMERIC_PROFILE_SQL, ["census_records"]),
+    (tumor.conflicting_labels, tumor.LABEL_CONFLICTS_SQL, ["tumor_cases"]),
     (tumor.tumor_exact_duplicates, tumor.FIRST_CASES_SQL, ["tumor_cases"]),
 ]
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-@pytest.mark.parametrize("fn,sql,tables", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("fn,sql,tables", CASES, ids=[f"{c[0].__module__.split('.')[-1]}-{c[0].__name__}" for c in CASES])
 def test_matches_sql(spark, sf, fn, sql, tables):
     folder = data_dir(sf)
     assert_same(fn(spark, folder), duck(folder, sql, tables), digits=4)
