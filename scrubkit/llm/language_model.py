@@ -10,7 +10,9 @@ table corrects what the mix gets wrong on average.
 The contexts of a frequent word are the language that the last function word
 shows and how common the word before was.  These make a small number of states,
 so the corpus is counted as a table of states by words, and the cost of every
-word in every state is worked out once, not once per occurrence.  Counts cover
+word in every state is worked out once, not once per occurrence.  One more
+predictor adapts to the text itself: it expects the words seen so far, as often
+as they occurred, and more firmly the more there are.  Counts cover
 all training texts.  Weights and corrections are learnt online, from a stream of
 decisions that are each predicted before they teach.
 """
@@ -249,6 +251,52 @@ def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]
     return word[order], n[order]
 
 
+def token_log2(model: tuple[Ranks, np.ndarray, Mixer], t: Tokens) -> np.ndarray:
+    """Log2 probability of every token by what the corpus taught."""
+    ranks, costs, speller = model
+    rank = ranks.of(t.hashes)
+    out = costs[ranks.states(rank, t.first), rank].astype(np.float64)
+    spelled = np.flatnonzero((rank == ranks.size) & (t.word_of >= 0))
+    word, spent = t.word_of[spelled], np.zeros(len(spelled))
+    for owner, slots, outcome in spelling(speller, t.words.data, t.words.start[word], t.words.length[word]):
+        spent += np.bincount(owner, speller.log2(slots, outcome), len(spelled))
+    out[spelled] += spent
+    return out
+
+
+def earlier_in_text(t: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """For every token: how often it occurred before in the same text, and how many tokens came before it."""
+    sizes = np.diff(t.first)
+    text_of = np.repeat(np.arange(len(sizes)), sizes)
+    own = mix(t.hashes + text_of.astype(np.uint64) * _u(0x9E3779B97F4A7C15))
+    order, at = np.argsort(own, kind="stable"), np.arange(len(own))
+    same = np.concatenate([[False], own[order][1:] == own[order][:-1]])[:len(own)]
+    times = np.empty(len(own), np.int64)
+    times[order] = at - np.maximum.accumulate(np.where(same, 0, at))
+    return times, at - t.first[text_of]
+
+
+def text_log2(log2: np.ndarray, t: Tokens, trusts: tuple[int, ...] = (16384, 4096, 1024, 256, 64, 16)) -> np.ndarray:
+    """Log2 probability of every text, given that of its tokens by the corpus, with adaptation to the text itself.
+
+    With a trust of ``k``, the corpus counts like ``k`` tokens read before the
+    text began.  The result averages over texts that follow the corpus alone
+    (one half) and those that follow each of the ``trusts``, so a text without
+    habits of its own loses one bit at most.
+    """
+    texts = len(t.first) - 1
+    text_of = np.repeat(np.arange(texts), np.diff(t.first))
+    times, before = earlier_in_text(t)
+    total = np.bincount(text_of, log2, texts) - 1
+    again = np.flatnonzero(times)
+    chance = np.exp2(log2[again])
+    for k in trusts:
+        odds = log2 + np.log2(k)
+        odds[again] = np.log2(k * chance + times[again])
+        total = np.logaddexp2(total, np.bincount(text_of, odds - np.log2(k + before), texts) - np.log2(2 * len(trusts)))
+    return total
+
+
 def train(docs: DataFrame, text: str, frequent: np.ndarray, spelling_bits: int = 18, lessons: int = 500) -> tuple[Ranks, np.ndarray, Mixer]:
     """Ranks of the ``frequent`` words, their costs by state, and the finished speller of all other words.
 
@@ -319,16 +367,11 @@ def score(docs: DataFrame, train_on: Column, id_col: str = "doc_id", text: str =
     table = session.broadcast((word[order], times[order]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (ranks, costs, speller), (words, counted) = model.value, table.value
+        words, counted = table.value
         for part, t in _tokens(batches, 1):
             texts = len(t.first) - 1
             text_of = np.repeat(np.arange(texts), np.diff(t.first))
-            rank = ranks.of(t.hashes)
-            bits = np.bincount(text_of, costs[ranks.states(rank, t.first), rank], texts)
-            spelled = np.flatnonzero((rank == ranks.size) & (t.word_of >= 0))
-            w = t.word_of[spelled]
-            for owner, slots, outcome in spelling(speller, t.words.data, t.words.start[w], t.words.length[w]):
-                bits += np.bincount(text_of[spelled][owner], speller.log2(slots, outcome), texts)
+            bits = text_log2(token_log2(model.value, t), t)
             at = np.minimum(np.searchsorted(words, t.hashes), max(0, len(words) - 1))
             known = words[at] == t.hashes if len(words) else np.zeros(len(t.hashes), bool)
             c = np.where(known, counted[at] if len(words) else 0, 0)

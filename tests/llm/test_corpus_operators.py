@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -136,6 +137,25 @@ def test_language_model_base_and_gain(spark, folder):
     assert all(r.score < 0 and math.isfinite(r.score) for r in got)
 
 
+def test_adaptation_to_a_text_matches_a_token_by_token_sum():
+    """Texts with repeats, without any, without words, and null; one word so unlikely that its probability is no float."""
+    texts = ["a b a a c b", "x y z", "", None, "rare rare " + "b " * 40]
+    t = language_model.Tokens.of(pa.array(texts))
+    log2 = np.where(t.hashes == language_model.Tokens.of(pa.array(["rare"])).hashes[0], -3000.0, -4.0 - np.arange(len(t.hashes)) % 3)
+    trusts = (64, 4)
+    got = language_model.text_log2(log2, t, trusts)
+    for i, (first, last) in enumerate(zip(t.first, t.first[1:])):
+        runs = [(Fraction(1, 2), math.prod(Fraction(2) ** int(x) for x in log2[first:last]))]
+        for k in trusts:
+            p = Fraction(1)
+            for j in range(first, last):
+                p *= (k * Fraction(2) ** int(log2[j]) + int((t.hashes[first:j] == t.hashes[j]).sum())) / (k + int(j - first))
+            runs.append((Fraction(1, 4), p))
+        total = sum(w * p for w, p in runs)
+        shift = total.denominator.bit_length() - total.numerator.bit_length()
+        assert got[i] == pytest.approx(math.log2(total * 2 ** shift) - shift, abs=1e-6)
+
+
 def test_toxicity_learns_a_marked_word():
     # made-up texts; the word "blorp" alone marks label 1
     draw = np.random.default_rng(0)
