@@ -25,6 +25,7 @@ from scrubkit.operators.clusters import connected_components
 
 SEED = 42
 SHARED_BLOCKS = 4
+ALL_BITS = (1 << 64) - 1
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -45,8 +46,13 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(2 * votes > len(hashes), bitorder="little").view("<u8")[0])
 
 
+def distance(a: int, b: int) -> int:
+    """Differing bits of two 64-bit numbers, signed or not."""
+    return ((a ^ b) & ALL_BITS).bit_count()  # without the mask, a negative number counts the bits of its absolute value
+
+
 class BkTree:
-    """Integers by Hamming distance; a child's key is its distance to the parent."""
+    """64-bit numbers by Hamming distance; a child's key is its distance to the parent."""
 
     def __init__(self) -> None:
         self.root: tuple[int, dict] | None = None
@@ -57,7 +63,7 @@ class BkTree:
             self.root = (value, {})
             return
         while True:
-            d = (value ^ node[0]).bit_count()
+            d = distance(value, node[0])
             if d == 0:
                 return
             if d not in node[1]:
@@ -69,7 +75,7 @@ class BkTree:
         stack = [self.root] if self.root else []
         while stack:
             other, children = stack.pop()
-            d = (value ^ other).bit_count()
+            d = distance(value, other)
             if d <= radius:
                 yield other
             stack += [child for key, child in children.items() if d - radius <= key <= d + radius]

@@ -92,6 +92,22 @@ def test_near_copies_match_all_pairs(spark, folder):
     assert near_copies.keep_one_copy(spark.createDataFrame(ROWS, SCHEMA)).count() == len(set(group.values()))
 
 
+def test_near_copies_count_the_sign_bit():
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    for value in (0, 0x0123456789ABCDEF, 0xFEDCBA9876543210):
+        for change in {1 << a | 1 << b for a in range(64) for b in range(64)}:
+            pair = [signed(value), signed(value ^ change)]
+            assert near_copies.links_in_file(pair, 2) == [(min(pair), x) for x in pair if x != min(pair)]
+    draw = random.Random(3)
+    values = [signed(draw.getrandbits(64)) for _ in range(300)]
+    tree = near_copies.BkTree()
+    for value in values:
+        tree.add(value)
+    for value in values[:30]:
+        near = {x for x in values if sum((x >> k ^ value >> k) & 1 for k in range(64)) <= 26}
+        assert set(tree.within(value, 26)) == near
+
+
 def test_token_files_round_trip(spark, folder):
     plain = Tokenizer.from_file(tokenizer_file())
     ids = {i: [*plain.encode(r[1] or "", add_special_tokens=False).ids, 0] for i, r in enumerate(ROWS)}
