@@ -1,17 +1,15 @@
 """Benchmark passages inside documents.
 
-A passage is found by comparing an item with document windows of its own length
-in words.  Windows are laid only where a document shares a run of words with an
-item, since others cannot reach the similarity.  Windows and items get SimHash
-fingerprints of their words.  These are cut into ``radius + 1`` blocks, so that
-two fingerprints within the radius agree in one block at least, and an equality
-join on blocks misses none of them.  The similarity of the weighted word runs
-then decides.
+An item is compared with every document window of its own length in words; a
+shorter document is one window.  Only shared runs of words count for the
+similarity, so the documents are searched for the items' runs first, and a
+window is looked at only where it holds as many runs of an item as the wanted
+similarity takes.  No other window can reach it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrubkit.llm.staging import documents, stage
@@ -30,24 +28,13 @@ def simhash(hashes: Column) -> Column:
     return let(hashes, bits)
 
 
-def blocks(fingerprint: Column, radius: int) -> Column:
-    """The fingerprint's blocks with their numbers, as an array of joinable keys."""
-    cuts = [64 * i // (radius + 1) for i in range(radius + 2)]
-    masks = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
-    return F.array(*[F.struct(F.lit(i).alias("block"), fingerprint.bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m)).alias("bits"))
-                     for i, m in enumerate(masks)])
-
-
-def weighted_similarity(a: Column, b: Column) -> Column:
-    """Shared weight over total weight of two lists, where an element weighs as often as it occurs."""
+def shared_weight(a: Column, b: Column) -> Column:
+    """Elements that two lists share, where each counts as often as it occurs in both."""
     times = lambda x, in_: F.size(F.filter(in_, lambda y: y == x))
-    def shared(a: Column, b: Column) -> Column:
-        common = F.array_intersect(a, b)
-        distinct = (F.size(F.array_distinct(a)) == F.size(a)) & (F.size(F.array_distinct(b)) == F.size(b))
-        counted = F.aggregate(common, F.lit(0), lambda n, x: n + F.least(times(x, a), times(x, b)))
-        return F.when(distinct, F.size(common)).otherwise(counted)
-    n = shared(a, b)
-    return F.when(a == b, F.lit(1.0)).otherwise(let(n, lambda n: n / (F.size(a) + F.size(b) - n)))
+    distinct = (F.size(F.array_distinct(a)) == F.size(a)) & (F.size(F.array_distinct(b)) == F.size(b))
+    common = F.array_intersect(a, b)
+    counted = F.aggregate(common, F.lit(0), lambda n, x: n + F.least(times(x, a), times(x, b)))
+    return F.when(distinct, F.size(common)).otherwise(counted)
 
 
 def _shingles(tokens: Column) -> Column:
@@ -55,60 +42,87 @@ def _shingles(tokens: Column) -> Column:
     return F.when(F.size(tokens) >= SHINGLE, shingle_hashes(tokens, SHINGLE)).otherwise(F.array(F.xxhash64(tokens)))
 
 
-def _near_anchors(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Windows of ``docs`` that some shared run of words lines up with an item: ``doc_id, start, window``."""
-    anchors = items.select("n", F.posexplode("runs").alias("offset", "run")).groupBy("run").agg(
-        F.collect_set(F.struct("n", "offset")).alias("places"))
-    runs = [str(r["run"]) for r in anchors.select("run").collect()] or ["null"]  # of the items searched at once
-    reach = items.agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
-    begin = lambda x: F.greatest(x["at"] - reach, F.lit(0))
-    around = lambda t: F.transform("hits", lambda x: F.struct(
-        x["run"].alias("run"), x["at"].alias("at"), begin(x).alias("from"), F.slice(t, begin(x) + 1, F.lit(2 * reach)).alias("near")))
-    hits = (docs.withColumn("hits", F.expr(f"filter(transform(runs, (h, i) -> struct(h as run, i as at)), x -> x.run in ({','.join(runs)}))"))
-            .withColumn("hit", F.explode(let(F.col("tokens"), around)))
-            .select("doc_id", "n_tokens", "hit.*"))
-    placed = (hits.join(F.broadcast(anchors), "run")  # as many rows as `runs`
-              .withColumn("place", F.explode("places")).withColumn("start", F.col("at") - F.col("place.offset"))
-              .where((F.col("start") >= 0) & (F.col("start") + F.col("place.n") <= F.col("n_tokens"))))
-    return placed.select("doc_id", "start", F.slice("near", F.col("start") - F.col("from") + 1, F.col("place.n")).alias("window")).distinct()
-
-
-def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text: str = "text", similarity: float = 0.8,
-                  radius: int = RADIUS) -> DataFrame:
+def _similar_windows(docs: DataFrame, items: DataFrame, size: int, similarity: float) -> DataFrame:
+    """``doc_id, text_key, item, start, n_words, similarity`` of all windows of ``docs`` that resemble one of ``items``.
+
+    The runs are of ``size`` words.  Shared runs are gathered by stretches of a
+    document as long as the item, each with the stretch after it, so that the
+    work on a document grows with its length only.
+    """
+    owners = items.select("item", "n", F.explode(F.array_distinct("runs")).alias("run")).groupBy("run").agg(
+        F.collect_list(F.struct("item", "n")).alias("owners"))
+    runs = [str(r["run"]) for r in owners.select("run").collect()] or ["null"]  # of the items searched at once
+    hits = (docs.withColumn("runs", shingle_hashes(F.col("tokens"), size))
+            .select("doc_id", "text_key", "n_tokens", F.explode(F.expr(
+                f"filter(transform(runs, (h, i) -> struct(i as at, h as run)), x -> x.run in ({','.join(runs)}))")).alias("hit")))
+    stretch = F.floor(F.col("hit.at") / F.col("n"))
+    wanted = F.ceil(similarity * (F.col("n") + F.col("n_words") - 2 * size + 2) / (1 + similarity) - 1e-9).cast("int")
+    gathered = (hits.join(F.broadcast(owners), hits["hit.run"] == owners["run"])  # as many rows as `runs`
+                .select("doc_id", "text_key", "n_tokens", "hit", F.inline("owners"))
+                .withColumn("stretch", F.explode(F.when(stretch > 0, F.array(stretch - 1, stretch)).otherwise(F.array(stretch))))
+                .groupBy("doc_id", "text_key", "n_tokens", "item", "n", "stretch").agg(F.sort_array(F.collect_set("hit")).alias("hits"))
+                .withColumn("n_words", F.least("n", "n_tokens")).withColumn("wanted", F.greatest(wanted, F.lit(1)))
+                .where(F.size("hits") >= F.col("wanted")))
+
+    n_runs = F.col("n_words") - size + 1
+
+    def starts(hit: Column, i: Column) -> Column:
+        """Starts of the windows that have ``hit`` as their first shared run and hold enough of them."""
+        before = F.coalesce(F.get("hits", i - 1)["at"] + 1, F.lit(0))
+        low = F.greatest(before, F.get("hits", i + F.col("wanted") - 1)["at"] - n_runs + 1, F.col("stretch") * F.col("n"))
+        high = F.least(hit["at"], F.col("n_tokens") - F.col("n_words"), (F.col("stretch") + 1) * F.col("n") - 1)
+        enough = i + F.col("wanted") <= F.size("hits")
+        return F.when(enough & (low <= high), F.transform(F.sequence(low, high), lambda s: F.struct(s.cast("int").alias("start"), i.alias("first"))))
+
+    inside = F.filter(F.slice("hits", F.col("first") + 1, n_runs), lambda x: x["at"] < F.col("start") + n_runs)
+    return (gathered.withColumn("places", F.flatten(F.filter(F.transform("hits", starts), lambda x: x.isNotNull())))
+            .select("*", F.inline("places")).withColumn("inside", F.transform(inside, lambda x: x["run"]))
+            .join(F.broadcast(items.select("item", "runs")), "item")  # the items searched at once
+            .withColumn("shared", shared_weight(F.col("inside"), F.col("runs")))
+            .withColumn("similarity", F.col("shared") / (n_runs + F.size("runs") - F.col("shared")))
+            .where(F.col("similarity") >= similarity)
+            .select("doc_id", "text_key", "item", "start", "n_words", "similarity"))
+
+
+def _best_placed(windows: DataFrame) -> DataFrame:
+    """``windows`` without those that get more similar, or stay as similar, when moved by a word."""
+    along = Window.partitionBy("doc_id", "text_key", "item").orderBy("start")
+    beside = lambda row, step: F.when(row(F.col("start")).over(along) == F.col("start") + step, row(F.col("similarity")).over(along))
+    return (windows.withColumn("_before", F.coalesce(beside(F.lag, -1), F.lit(0.0))).withColumn("_after", F.coalesce(beside(F.lead, 1), F.lit(0.0)))
+            .where((F.col("similarity") > F.col("_before")) & (F.col("similarity") >= F.col("_after"))).drop("_before", "_after"))
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """``doc_id, item_id, start, n_words, distance, similarity`` of every passage that resembles a benchmark item.
 
-    Letter case is ignored.  Items without words match nothing; equal items
-    count as the one with the lowest id.  An item of under five words is one run
-    and matches only as a whole.  The benchmark is searched in portions of
-    bounded size, each against all documents.
+    Of windows that differ by a word in their start, the most similar is
+    returned, or the first of equals.  ``distance`` counts the bits in which the
+    SimHash fingerprints of window and item differ.  Letter case is ignored.
+    Items without words match nothing; equal items count as the one with the
+    lowest id.  An item of under five words is one run and matches only as a
+    whole.  The benchmark is searched in portions of bounded size, each against
+    all documents.
     """
     lower = lambda c: words(F.lower(F.col(c)))
+    prints = lambda c: simhash(F.transform(c, lambda w: F.xxhash64(w)))
     items = (benchmark.select("item_id", lower("text").alias("tokens")).where(F.size("tokens") > 0).groupBy("tokens")
-             .agg(F.min("item_id").alias("item_id")).withColumn("n", F.size("tokens")))
-    items = stage(items.withColumn("runs", _shingles(F.col("tokens"))).withColumn("fingerprint", simhash(F.transform("tokens", lambda w: F.xxhash64(w))))
-                  .withColumn("part", F.pmod(F.xxhash64("item_id"), F.lit(max(1, -(-benchmark.count() // ITEMS_AT_ONCE))))), "benchmark")
-    sizes = sorted({min(r["n"], SHINGLE) for r in items.select(F.least("n", F.lit(SHINGLE)).alias("n")).distinct().collect()} | {SHINGLE})
-    tokens = docs.select(F.col(id_col).alias("doc_id"), lower(text).alias("tokens")).withColumn("n_tokens", F.size("tokens"))
+             .agg(F.min("item_id").alias("item_id")).withColumn("n", F.size("tokens")).withColumn("item", F.xxhash64("tokens")))
+    items = stage(items.withColumn("runs", _shingles(F.col("tokens"))).withColumn("item_print", prints("tokens"))
+                  .withColumn("part", F.pmod("item", F.lit(max(1, -(-benchmark.count() // ITEMS_AT_ONCE))))), "benchmark")
+    portions = items.select("part", F.least("n", F.lit(SHINGLE)).alias("size")).distinct().collect() or [(0, SHINGLE)]
+    tokens = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text).alias("text_key"), lower(text).alias("tokens"))
+    counted = tokens.withColumn("n_tokens", F.size("tokens"))
     found = None
-    for part in [r["part"] for r in items.select("part").distinct().collect()] or [0]:
-        own = items.where(F.col("part") == part)
-        windows = None
-        for k in sizes:
-            of_size = own.where(F.least("n", F.lit(SHINGLE)) == k)
-            near = _near_anchors(tokens.withColumn("runs", shingle_hashes(F.col("tokens"), k)), of_size)
-            windows = near if windows is None else windows.union(near)
-        windows = (windows.withColumn("fingerprint", simhash(F.transform("window", lambda w: F.xxhash64(w))))
-                   .withColumn("n", F.size("window")).withColumn("key", F.explode(blocks(F.col("fingerprint"), radius))))
-        filed = own.select("item_id", "n", F.col("fingerprint").alias("item_print"), F.col("runs").alias("item_runs"),
-                           F.explode(blocks(F.col("fingerprint"), radius)).alias("key"))
-        distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print")))
-        pairs = (windows.join(F.broadcast(filed), ["n", "key"])  # `radius + 1` rows for each item of the portion
-                 .withColumn("distance", distance).where(F.col("distance") <= radius).drop("key").distinct()
-                 .withColumn("similarity", weighted_similarity(_shingles(F.col("window")), F.col("item_runs")))
-                 .where(F.col("similarity") >= similarity)
-                 .select("doc_id", "item_id", "start", F.col("n").alias("n_words"), "distance", "similarity"))
-        found = pairs if found is None else found.union(pairs)
-    return found
+    for part, size in portions:
+        own = items.where((F.col("part") == part) & (F.least("n", F.lit(SHINGLE)) == size))
+        windows = _similar_windows(counted, own, size, similarity)
+        found = windows if found is None else found.union(windows)
+    found = stage(_best_placed(found), "passages")
+    texts = tokens.select("text_key", "tokens").join(found.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
+    distance = F.bit_count(prints("window").bitwiseXOR(F.col("item_print")))
+    return (found.join(texts, "text_key").withColumn("window", F.slice("tokens", F.col("start") + 1, F.col("n_words"))).drop("tokens")
+            .join(items.select("item", "item_id", "item_print"), "item").withColumn("distance", distance).where(F.col("distance") <= RADIUS)
+            .select("doc_id", "item_id", "start", "n_words", "distance", "similarity"))
 
 
 def find_in_documents(spark: SparkSession, folder: str) -> DataFrame:

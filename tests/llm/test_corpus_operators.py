@@ -214,6 +214,19 @@ def test_benchmark_passages(spark, folder):
     assert {r.doc_id for r in got} == holds == {5} and got[0].item_id == 1 and got[0].similarity == 1.0
 
 
+def test_benchmark_passages_at_the_edges_of_a_document(spark):
+    item = [f"w{i}" for i in range(50)]
+    junk = [f"j{i}" for i in range(70)]
+    texts = {"opens inside": item[2:] + junk, "ends inside": junk + item[:-2], "shorter": item[1:-1], "halves swapped": junk + item[25:] + item[:25] + junk,
+             "twice": item + item, "unlike": junk + item[:40] + junk}
+    got = decontamination.find_passages(spark.createDataFrame(list(texts.items()), "doc_id string, words array<string>").select(
+        "doc_id", F.array_join("words", " ").alias("text")), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    starts = {(r.doc_id, r.start, r.n_words, round(r.similarity, 3)) for r in got}
+    assert starts >= {("opens inside", 0, 50, 0.917), ("ends inside", 68, 50, 0.917), ("shorter", 0, 48, 0.957), ("halves swapped", 70, 50, 0.84),
+                      ("twice", 0, 50, 1.0), ("twice", 50, 50, 1.0)}
+    assert {r.doc_id for r in got} == texts.keys() - {"unlike"}
+
+
 def test_pipeline(spark, folder):
     tokens = {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()}
     assert tokens == {i for i in range(40)} - {5} | {r[0] for r in ROWS if r[1] and len(r[1].split()) == 20_000}
