@@ -16,7 +16,6 @@ from scrubkit.llm.staging import documents, stage
 from scrubkit.llm.words import let, shingle_hashes, words
 
 SHINGLE = 5
-RADIUS = 12
 ITEMS_AT_ONCE = 5000
 
 
@@ -92,36 +91,52 @@ def _best_placed(windows: DataFrame) -> DataFrame:
             .where((F.col("similarity") > F.col("_before")) & (F.col("similarity") >= F.col("_after"))).drop("_before", "_after"))
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
-    """``doc_id, item_id, start, n_words, distance, similarity`` of every passage that resembles a benchmark item.
+def _prints(tokens: str) -> Column:
+    return simhash(F.transform(tokens, lambda w: F.xxhash64(w)))
 
-    Of windows that differ by a word in their start, the most similar is
-    returned, or the first of equals.  ``distance`` counts the bits in which the
-    SimHash fingerprints of window and item differ.  Letter case is ignored.
-    Items without words match nothing; equal items count as the one with the
-    lowest id.  An item of under five words is one run and matches only as a
-    whole.  The benchmark is searched in portions of bounded size, each against
-    all documents.
+
+def _lower_words(text: str) -> Column:
+    return words(F.lower(F.col(text)))
+
+
+def _keyed(docs: DataFrame, id_col: str, text: str) -> DataFrame:
+    return docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text).alias("text_key"), _lower_words(text).alias("tokens"))
+
+
+def similar_windows(docs: DataFrame, benchmark: DataFrame, id_col: str, text: str, similarity: float = 0.8) -> DataFrame:
+    """All windows of ``docs`` that resemble a benchmark item, with the item's id and fingerprint.
+
+    The benchmark is searched in portions of bounded size, each against all
+    documents.
     """
-    lower = lambda c: words(F.lower(F.col(c)))
-    prints = lambda c: simhash(F.transform(c, lambda w: F.xxhash64(w)))
-    items = (benchmark.select("item_id", lower("text").alias("tokens")).where(F.size("tokens") > 0).groupBy("tokens")
+    items = (benchmark.select("item_id", _lower_words("text").alias("tokens")).where(F.size("tokens") > 0).groupBy("tokens")
              .agg(F.min("item_id").alias("item_id")).withColumn("n", F.size("tokens")).withColumn("item", F.xxhash64("tokens")))
-    items = stage(items.withColumn("runs", _shingles(F.col("tokens"))).withColumn("item_print", prints("tokens"))
+    items = stage(items.withColumn("runs", _shingles(F.col("tokens"))).withColumn("item_print", _prints("tokens"))
                   .withColumn("part", F.pmod("item", F.lit(max(1, -(-benchmark.count() // ITEMS_AT_ONCE))))), "benchmark")
     portions = items.select("part", F.least("n", F.lit(SHINGLE)).alias("size")).distinct().collect() or [(0, SHINGLE)]
-    tokens = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text).alias("text_key"), lower(text).alias("tokens"))
-    counted = tokens.withColumn("n_tokens", F.size("tokens"))
+    tokens = _keyed(docs, id_col, text).withColumn("n_tokens", F.size("tokens"))
     found = None
     for part, size in portions:
         own = items.where((F.col("part") == part) & (F.least("n", F.lit(SHINGLE)) == size))
-        windows = _similar_windows(counted, own, size, similarity)
+        windows = _similar_windows(tokens, own, size, similarity)
         found = windows if found is None else found.union(windows)
-    found = stage(_best_placed(found), "passages")
-    texts = tokens.select("text_key", "tokens").join(found.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
-    distance = F.bit_count(prints("window").bitwiseXOR(F.col("item_print")))
+    return found.join(items.select("item", "item_id", "item_print"), "item")
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
+    """``doc_id, item_id, start, n_words, distance, similarity`` of every passage that resembles a benchmark item.
+
+    Of windows that differ by a word in their start, the most similar is
+    returned, or the first of equals.  ``distance`` counts the bits in which the
+    SimHash fingerprints of window and item differ; it describes a passage and
+    decides nothing.  Letter case is ignored.  Items without words match
+    nothing; equal items count as the one with the lowest id.  An item of under
+    five words is one run and matches only as a whole.
+    """
+    found = stage(_best_placed(similar_windows(docs, benchmark, id_col, text, similarity)), "passages")
+    texts = _keyed(docs, id_col, text).drop("doc_id").join(found.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
     return (found.join(texts, "text_key").withColumn("window", F.slice("tokens", F.col("start") + 1, F.col("n_words"))).drop("tokens")
-            .join(items.select("item", "item_id", "item_print"), "item").withColumn("distance", distance).where(F.col("distance") <= RADIUS)
+            .withColumn("distance", F.bit_count(_prints("window").bitwiseXOR(F.col("item_print"))))
             .select("doc_id", "item_id", "start", "n_words", "distance", "similarity"))
 
 
@@ -133,5 +148,5 @@ def find_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text holds a benchmark passage."""
     key = F.struct(F.xxhash64("text").alias("h"), F.octet_length("text").alias("n"))
-    leaks = find_passages(docs.select(key.alias("key"), "text"), benchmark, id_col="key").select("doc_id").distinct()
+    leaks = similar_windows(docs.select(key.alias("key"), "text"), benchmark, "key", "text").select("doc_id").distinct()
     return docs.join(leaks, key == leaks["doc_id"], "left_anti")

@@ -227,6 +227,40 @@ def test_benchmark_passages_at_the_edges_of_a_document(spark):
     assert {r.doc_id for r in got} == texts.keys() - {"unlike"}
 
 
+def test_benchmark_passages_match_all_windows(spark):
+    """Edited items, found exactly when some window of the item's length is similar enough."""
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choices("abcdefghij", k=6))
+    runs = lambda w: Counter(zip(*[w[k:] for k in range(5)]))
+    items = [[word() for _ in range(draw.randint(15, 60))] for _ in range(40)]
+    docs, expected = [], {}
+    for i, item in enumerate(items):
+        for kind in range(12):
+            edited, n = list(item), draw.randint(1, 6)
+            if kind < 6:
+                edited[-n:] = [word() for _ in range(n)]
+            elif kind < 8:
+                del edited[(at := draw.randrange(len(edited))):at + n]
+            elif kind < 10:
+                edited.insert(draw.randrange(len(edited)), word())
+            else:
+                edited[draw.randrange(len(edited))] = word()
+            text = [word() for _ in range(draw.randint(0, 9))] + edited + [word() for _ in range(draw.randint(0, 9))]
+            best = 0
+            for start in range(max(1, len(text) - len(item) + 1)):
+                a, b = runs(text[start:start + len(item)]), runs(item)
+                best = max(best, (a & b).total() / (a | b).total())
+            if best >= 0.8:
+                expected[len(docs), i] = best
+            docs.append((len(docs), " ".join(text)))
+    got = decontamination.find_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(
+        [(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")).collect()
+    found = {}
+    for r in got:
+        found[r.doc_id, r.item_id] = max(r.similarity, found.get((r.doc_id, r.item_id), 0))
+    assert len(expected) > 100 and found == pytest.approx(expected)
+
+
 def test_pipeline(spark, folder):
     tokens = {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()}
     assert tokens == {i for i in range(40)} - {5} | {r[0] for r in ROWS if r[1] and len(r[1].split()) == 20_000}
