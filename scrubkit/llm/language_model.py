@@ -12,8 +12,9 @@ shows and how common the word before was.  These make a small number of states,
 so the corpus is counted as a table of states by words, and the cost of every
 word in every state is worked out once, not once per occurrence.  One more
 predictor adapts to the text itself: it expects the words seen so far, as often
-as they occurred, and more firmly the more there are.  Counts cover
-all training texts.  Weights and corrections are learnt online, from a stream of
+as they occurred, and more firmly the more there are.  A spelled word that the
+corpus holds is also expected as often as it was seen there, however many such
+words there are.  Counts cover all training texts.  Weights and corrections are learnt online, from a stream of
 decisions that are each predicted before they teach.
 """
 
@@ -35,6 +36,7 @@ END = mix(np.array([0xE17D]))[0]  # stands for the end of a text among the word
 EVIDENCE, CELLS = 16, 24
 LANGUAGES, COMMONNESS = len(FUNCTION_WORDS) + 1, 4
 STATES = LANGUAGES * COMMONNESS
+TRUSTS = (16384, 4096, 1024, 256, 64, 16)
 ESCAPED = 31  # size class of a word that is spelled; ranks below 2**31 have smaller classes
 
 
@@ -251,17 +253,43 @@ def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]
     return word[order], n[order]
 
 
-def token_log2(model: tuple[Ranks, np.ndarray, Mixer], t: Tokens) -> np.ndarray:
-    """Log2 probability of every token by what the corpus taught."""
+def token_log2(model: tuple[Ranks, np.ndarray, Mixer], t: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log2 probability of every token's path, which tokens are not frequent words, and that of their spelling (0 for others)."""
     ranks, costs, speller = model
     rank = ranks.of(t.hashes)
-    out = costs[ranks.states(rank, t.first), rank].astype(np.float64)
     spelled = np.flatnonzero((rank == ranks.size) & (t.word_of >= 0))
     word, spent = t.word_of[spelled], np.zeros(len(spelled))
     for owner, slots, outcome in spelling(speller, t.words.data, t.words.start[word], t.words.length[word]):
         spent += np.bincount(owner, speller.log2(slots, outcome), len(spelled))
-    out[spelled] += spent
-    return out
+    letters = np.zeros(len(rank))
+    letters[spelled] = spent
+    return costs[ranks.states(rank, t.first), rank].astype(np.float64), rank == ranks.size, letters
+
+
+@dataclass
+class Counted:
+    """Probability of words that are not frequent, from their counts and their spelling.
+
+    Every count gives up ``discount``; what this frees goes to the spelling, so
+    that the probabilities of all words add up to one.
+    """
+
+    discount: float
+    total: float
+    freed: float
+
+    @classmethod
+    def of(cls, total: int, words: int, once: int, twice: int) -> Counted:
+        discount = (once + 1) / (once + 2 * twice + 2)
+        return cls(discount, float(max(total, 1)), discount * words / total if words else 1.0)
+
+    def log2(self, count: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        seen = np.log2(np.maximum(count - self.discount, 1e-300) / self.total)
+        return np.logaddexp2(np.where(count > 0, seen, -np.inf), letters + np.log2(self.freed))
+
+    def log2_column(self, count: Column, letters: Column) -> Column:
+        new = letters + float(np.log2(self.freed))
+        return F.when(count.isNull(), new).otherwise(F.log2((count - self.discount) / self.total + F.pow(F.lit(2.0), new)))
 
 
 def earlier_in_text(t: Tokens) -> tuple[np.ndarray, np.ndarray]:
@@ -276,25 +304,29 @@ def earlier_in_text(t: Tokens) -> tuple[np.ndarray, np.ndarray]:
     return times, at - t.first[text_of]
 
 
-def text_log2(log2: np.ndarray, t: Tokens, trusts: tuple[int, ...] = (16384, 4096, 1024, 256, 64, 16)) -> np.ndarray:
-    """Log2 probability of every text, given that of its tokens by the corpus, with adaptation to the text itself.
-
-    With a trust of ``k``, the corpus counts like ``k`` tokens read before the
-    text began.  The result averages over texts that follow the corpus alone
-    (one half) and those that follow each of the ``trusts``, so a text without
-    habits of its own loses one bit at most.
-    """
+def text_parts(log2: np.ndarray, t: Tokens, later: np.ndarray, times: np.ndarray, before: np.ndarray, trusts: tuple[int, ...] = TRUSTS) -> np.ndarray:
+    """Per text, the log2 probabilities that ``text_log2`` averages, still without the chances of the tokens marked ``later``."""
     texts = len(t.first) - 1
     text_of = np.repeat(np.arange(texts), np.diff(t.first))
-    times, before = earlier_in_text(t)
-    total = np.bincount(text_of, log2, texts) - 1
+    parts = [np.bincount(text_of, np.where(later, 0, log2), texts) - 1]
     again = np.flatnonzero(times)
     chance = np.exp2(log2[again])
     for k in trusts:
         odds = log2 + np.log2(k)
         odds[again] = np.log2(k * chance + times[again])
-        total = np.logaddexp2(total, np.bincount(text_of, odds - np.log2(k + before), texts) - np.log2(2 * len(trusts)))
-    return total
+        parts.append(np.bincount(text_of, np.where(later, 0, odds) - np.log2(k + before), texts) - np.log2(2 * len(trusts)))
+    return np.stack(parts, axis=1)
+
+
+def text_log2(log2: np.ndarray, t: Tokens, trusts: tuple[int, ...] = TRUSTS) -> np.ndarray:
+    """Log2 probability of every text, given that of its tokens by the corpus, with adaptation to the text itself.
+
+    With a trust of ``k``, the corpus counts like ``k`` tokens read before the
+    text began.  The result averages over texts that follow the corpus alone
+    (one half) and those that follow each of the ``trusts``, so a text without
+    habits of its own loses one bit at most.
+    """
+    return np.logaddexp2.reduce(text_parts(log2, t, np.zeros(len(log2), bool), *earlier_in_text(t), trusts), axis=1)
 
 
 def train(docs: DataFrame, text: str, frequent: np.ndarray, spelling_bits: int = 18, lessons: int = 500) -> tuple[Ranks, np.ndarray, Mixer]:
@@ -351,18 +383,20 @@ def score(docs: DataFrame, train_on: Column, id_col: str = "doc_id", text: str =
 
     Up to ``codes`` words have a short path; those seen fewer than
     ``spelled_below`` times are spelled, which teaches the speller what new
-    words look like.  ``base_score`` is the add-half unigram
-    probability of the same tokens; counts of the ``lookups`` most frequent
-    words go to every task, all others are joined.  A null text is empty and
+    words look like.  The counts of all words enter both scores: those of the
+    ``lookups`` most frequent words go to every task, all others are joined.
+    ``base_score`` is the add-half unigram probability of the same tokens.  A null text is empty and
     consists of its end alone.  Rows with equal ids are scored one by one.
     """
     learnt = docs.where(train_on)
     counts = stage(word_counts(learnt, text), "word-counts")
-    totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
+    totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
     n, norm = totals[0], np.log10(totals[0] + 0.5 * (totals[1] + 1))
     word, times = most_frequent(counts, lookups)
     session = docs.sparkSession.sparkContext
-    model = session.broadcast(train(learnt, text, word[times >= spelled_below][:codes]))
+    frequent = times >= spelled_below
+    model = session.broadcast(train(learnt, text, word[frequent][:codes]))
+    counted_words = Counted.of(n - int(times[frequent][:codes].sum()), totals[1] - len(word[frequent][:codes]), *totals[2:])
     order = np.argsort(word)
     table = session.broadcast((word[order], times[order]))
 
@@ -371,25 +405,38 @@ def score(docs: DataFrame, train_on: Column, id_col: str = "doc_id", text: str =
         for part, t in _tokens(batches, 1):
             texts = len(t.first) - 1
             text_of = np.repeat(np.arange(texts), np.diff(t.first))
-            bits = text_log2(token_log2(model.value, t), t)
             at = np.minimum(np.searchsorted(words, t.hashes), max(0, len(words) - 1))
             known = words[at] == t.hashes if len(words) else np.zeros(len(t.hashes), bool)
             c = np.where(known, counted[at] if len(words) else 0, 0)
             base = np.bincount(text_of[known], np.log10(c[known] + 0.5) - norm, texts)
-            rare = np.split(t.hashes[~known].view(np.int64), np.cumsum(np.bincount(text_of[~known], minlength=texts))[:-1])
+            log2, spelled, letters = token_log2(model.value, t)
+            now = spelled & known
+            log2[now] += counted_words.log2(c[now], letters[now])
+            earlier, before = earlier_in_text(t)
+            parts = text_parts(log2, t, ~known, earlier, before)
+            rare = pa.StructArray.from_arrays([pa.array(x[~known]) for x in (t.hashes.view(np.int64), log2, letters, earlier)], ["word", "path", "letters", "earlier"])
+            bounds = np.concatenate([[0], np.cumsum(np.bincount(text_of[~known], minlength=texts))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 part.column(0), pa.array(np.diff(t.first)), pa.array(np.bincount(text_of[known], minlength=texts)), pa.array(base),
-                pa.array(bits * np.log10(2)), pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "n_tokens", "n_known", "base", "score", "rare"])
+                pa.array(list(parts), pa.list_(pa.float64())), pa.ListArray.from_arrays(pa.array(bounds), rare)],
+                ["doc_id", "n_tokens", "n_known", "base", "parts", "rare"])
 
     key = docs.schema[id_col].dataType.simpleString()
     scored = stage(docs.select(id_col, text).mapInArrow(
-        run, f"doc_id {key}, n_tokens long, n_known long, base double, score double, rare array<long>")
+        run, f"doc_id {key}, n_tokens long, n_known long, base double, parts array<double>, "
+             "rare array<struct<word: long, path: double, letters: double, earlier: long>>")
         .withColumn("_row", F.monotonically_increasing_id()), "scores")
-    rare = (scored.select("_row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("_row")
-            .agg(F.count("count").alias("n_rare"), F.sum(F.log10(F.coalesce("count", F.lit(0)) + 0.5) - float(norm)).alias("rare_base")))
-    return scored.drop("rare").join(rare, "_row", "left").select(
+    log2 = F.col("path") + counted_words.log2_column(F.col("count"), F.col("letters"))
+    odds = [F.when(F.col("earlier") == 0, F.col("log2") + float(np.log2(k))).otherwise(F.log2(k * F.pow(F.lit(2.0), F.col("log2")) + F.col("earlier"))) for k in TRUSTS]
+    rare = (scored.select("_row", F.inline("rare")).join(counts, "word", "left").withColumn("log2", log2).groupBy("_row")
+            .agg(F.count("count").alias("n_rare"), F.sum(F.log10(F.coalesce("count", F.lit(0)) + 0.5) - float(norm)).alias("rare_base"),
+                 F.array(*[F.sum(x) for x in (F.col("log2"), *odds)]).alias("rare_parts")))
+    parts = F.when(F.col("rare_parts").isNull(), F.col("parts")).otherwise(F.zip_with("parts", "rare_parts", lambda a, b: a + b))
+    top = F.array_max("all_parts")
+    total = top + F.log2(F.aggregate("all_parts", F.lit(0.0), lambda done, x: done + F.pow(F.lit(2.0), x - top)))
+    return scored.drop("rare").join(rare, "_row", "left").withColumn("all_parts", parts).select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"), (total * float(np.log10(2))).alias("score"))
 
 
 def bits_per_byte(log10_probability: Column, text: Column) -> Column:

@@ -153,6 +153,17 @@ def test_language_model_base_and_gain(spark, folder):
     assert all(r.score < 0 and math.isfinite(r.score) for r in got)
 
 
+def test_counts_of_all_words_enter_the_score(spark):
+    draw = random.Random(4)
+    words = ["".join(draw.choices("abcdefghijklmnop", k=12)) for _ in range(300)]
+    docs = spark.createDataFrame([(i, " ".join(draw.choices(words, weights=range(1, 301), k=200))) for i in range(60)], "doc_id long, text string")
+    scores = lambda **sizes: {r.doc_id: (r.score, r.base_score) for r in language_model.score(docs, F.col("doc_id") >= 10, **sizes).collect()}
+    looked_up, joined = scores(codes=20), scores(codes=20, lookups=60)  # most words have no short path
+    for i in range(60):
+        assert joined[i] == pytest.approx(looked_up[i], rel=1e-6)
+        assert joined[i][0] > 1.03 * joined[i][1]
+
+
 def test_adaptation_to_a_text_matches_a_token_by_token_sum():
     """Texts with repeats, without any, without words, and null; one word so unlikely that its probability is no float."""
     texts = ["a b a a c b", "x y z", "", None, "rare rare " + "b " * 40]
