@@ -13,7 +13,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubkit.llm.staging import documents
@@ -57,30 +57,45 @@ def interleave(df: DataFrame, source: str = "source", text: str = "text", id_col
     """``df`` with ``source_block`` and ``slot``; sorted by slot, the rows follow the target weights.
 
     Without ``weights`` a source weighs its share of bytes to the power
-    ``flatten``.  The ``most_sources`` largest sources have shares of their own
-    and all others share one.  Every row is kept: once a source is used up, its
-    slots stay empty and the others go on in their proportions.  Null sources
-    form one source; a given weight must be positive and missing ones count 1.
+    ``flatten``.  The ``most_sources`` sources of most weight have slots of their
+    own.  All others share the remaining slots, where each advances at the pace
+    of its own weight.  Every row is kept: once a source is used up, its slots
+    stay empty and the others go on in their proportions.  Null sources form one
+    source; a given weight must be positive and missing ones count 1.
     """
+    spark, kind = df.sparkSession, df.schema[source].dataType.simpleString()
     size = F.octet_length(F.coalesce(F.col(text), F.lit(""))) + 1
-    sizes = df.groupBy(F.col(source).alias("s")).agg(F.sum(size).alias("bytes"))
-    largest = sizes.orderBy(F.desc("bytes"), "s").limit(most_sources).collect()  # at most `most_sources` rows
-    rest = (sizes.agg(F.sum("bytes")).first()[0] or 0) - sum(r["bytes"] for r in largest)
-    groups = [(r["s"], r["bytes"]) for r in largest] + [("", max(rest, 1))]  # the last is for all others
-    weigh = lambda s, b: b ** flatten if weights is None else weights.get(s, 1.0)
-    own = groups if rest else groups[:-1]
-    slots = period_schedule(period_shares([weigh(*g) for g in own])) if own else []
-    slots += [[0]] * (len(groups) - len(own))
-    rows = [(s, max(1, -(-b // block_bytes)), at) for (s, b), at in zip(groups, slots)]
-    plan = df.sparkSession.createDataFrame(rows[:-1], f"_source {df.schema[source].dataType.simpleString()}, _blocks long, _slots array<long>")
-    joined = df.join(F.broadcast(plan), df[source].eqNullSafe(plan["_source"]), "left")
-    blocks = F.coalesce("_blocks", F.lit(rows[-1][1]))
-    at = F.coalesce("_slots", F.array(*map(F.lit, rows[-1][2])))
-    block = F.pmod(F.xxhash64(id_col, text), blocks)
-    return (joined.withColumn("source_block", block).withColumn("_slots", at)
-            .withColumn("slot", F.floor(F.col("source_block") / F.size("_slots")) * PERIOD
-                        + F.get("_slots", (F.col("source_block") % F.size("_slots")).cast("int")))
-            .drop("_source", "_blocks", "_slots"))
+    sizes = df.groupBy(F.col(source).alias("_source")).agg(F.sum(size).alias("_bytes"))
+    if weights is None:
+        sizes = sizes.withColumn("_weight", F.pow("_bytes", F.lit(flatten)))
+    else:
+        given = spark.createDataFrame([(s, float(w)) for s, w in weights.items()], f"_given {kind}, _weight double")
+        sizes = (sizes.join(F.broadcast(given), sizes["_source"].eqNullSafe(given["_given"]), "left")  # as many rows as `weights`
+                 .select("_source", "_bytes", F.coalesce("_weight", F.lit(1.0)).alias("_weight")))
+    largest = sizes.orderBy(F.desc("_weight"), F.desc("_bytes"), "_source").limit(most_sources).collect()  # at most `most_sources` rows
+    own = F.broadcast(spark.createDataFrame([(r["_source"],) for r in largest], f"_own {kind}"))
+    others = sizes.join(own, sizes["_source"].eqNullSafe(own["_own"]), "left_anti")
+    rest = others.agg(F.sum("_weight")).first()[0] if len(largest) == most_sources else None
+    shares = [r["_weight"] for r in largest] + ([rest] if rest else [])
+    slots = period_schedule(period_shares(shares)) if shares else []
+    plan = spark.createDataFrame([(r["_source"], max(1, -(-r["_bytes"] // block_bytes)), at) for r, at in zip(largest, slots)],
+                                 f"_source {kind}, _blocks long, _slots array<long>")
+    key = F.xxhash64(id_col, text)
+
+    def placed(rows: DataFrame, turn: Column) -> DataFrame:
+        """``turn`` counts the slots of the row's source, or of all sources that share slots, from the start of the corpus."""
+        return rows.withColumn("slot", F.floor(turn / F.size("_slots")) * PERIOD + F.get("_slots", (turn % F.size("_slots")).cast("int"))).select(
+            *df.columns, "source_block", "slot")
+
+    mixed = placed(df.join(F.broadcast(plan), df[source].eqNullSafe(plan["_source"])).withColumn("source_block", F.pmod(key, F.col("_blocks"))),
+                   F.col("source_block"))
+    if not rest:
+        return mixed
+    at = F.pmod(key, F.lit(1 << 40)) / float(1 << 40) * F.col("_bytes") / block_bytes  # in blocks from the start of the source
+    tail = df.join(own, df[source].eqNullSafe(own["_own"]), "left_anti")
+    tail = (tail.join(others, tail[source].eqNullSafe(others["_source"])).withColumn("source_block", F.floor(at))
+            .withColumn("_turn", F.floor(at * rest / F.col("_weight"))).withColumn("_slots", F.array(*map(F.lit, slots[-1])).cast("array<long>")))
+    return mixed.union(placed(tail, F.col("_turn")))
 
 
 def interleave_documents(spark: SparkSession, folder: str) -> DataFrame:

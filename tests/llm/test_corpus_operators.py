@@ -219,6 +219,16 @@ def test_mix_keeps_every_row(spark, folder):
     assert mixing.interleave(docs, most_sources=1).where("slot is null").count() == 0
 
 
+def test_mix_follows_the_weights_of_all_sources(spark):
+    docs = spark.range(8000).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 4).alias("source"), F.lit("x" * 99).alias("text"))
+    weights = {"s0": 10, "s1": 8, "s2": 3, "s3": 1}
+    rows = mixing.interleave(docs, weights=weights, most_sources=2, block_bytes=1000).collect()
+    assert len(rows) == 8000
+    end = max(r.slot for r in rows if r.source == "s0")  # until then no source is used up
+    for source, weight in weights.items():
+        assert sum(r.source == source and r.slot <= end for r in rows) == pytest.approx(200 * weight, rel=0.15)
+
+
 def test_benchmark_passages(spark, folder):
     got = decontamination.find_in_documents(spark, folder).collect()
     holds = {r[0] for r in ROWS if f" {ITEM} " in f" {' '.join((r[1] or '').lower().split())} "}
