@@ -25,7 +25,7 @@ Plan, all in Spark:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubkit.functions.columns import qcol, render_text
@@ -71,58 +71,43 @@ def _scores(lv: Column, rv: Column, ratios: Column, k: int) -> Column:
     )
 
 
-def scored_tuple_pairs(
-    df: DataFrame,
-    id_col: str,
-    fields: Sequence[str],
-    threshold: float = 0.8,
-    exact_cols: Sequence[str] = (),
-) -> tuple[DataFrame, DataFrame]:
-    """Candidate tuple pairs that pass at ``threshold``, with exact field scores.
+def _tuple_rows(df: DataFrame, id_col: str, fields: Sequence[str], exact_cols: Sequence[str] = ()) -> DataFrame:
+    """``_id``, the normalised compared fields ``_v`` and the normalised pinned columns ``_x`` that are not among them."""
+    pinned = [c for c in exact_cols if c not in fields]
+    norm, k = normalized_fields(df, id_col, [*fields, *pinned]), len(fields)
+    return norm.select("_id", F.slice("_v", 1, k).alias("_v"),
+                       F.slice("_v", k + 1, len(pinned)).alias("_x") if pinned else F.array().cast("array<string>").alias("_x"))
+
 
-    Returns ``(pairs, members)``: pairs has ``_ka, _kb, scores, similarity,
-    min_score``; members maps each row ``_id`` to its tuple id ``_k`` (the
-    tuple's lowest row id).
+def distinct_tuples(df: DataFrame, id_col: str, fields: Sequence[str], exact_cols: Sequence[str] = ()) -> DataFrame:
+    """Distinct normalised tuples of ``fields``, each with its lowest id ``_tid`` and its blocking key.
+
+    The aggregation combines map-side, so a tuple repeated by many rows shrinks before the shuffle.
     """
     if not fields:
         raise ValueError("fuzzy matching needs at least one field")
-    fields = list(fields)
-    k = len(fields)
-    pinned = [c for c in exact_cols if c not in fields]
-    norm = normalized_fields(df, id_col, fields + pinned)
-    norm = norm.select(
-        "_id",
-        F.slice("_v", 1, k).alias("_v"),
-        F.slice("_v", k + 1, len(pinned)).alias("_x") if pinned else F.array().cast("array<string>").alias("_x"),
-    )
-    pin_idx = [fields.index(c) for c in exact_cols if c in fields]
-
+    pin_idx = [list(fields).index(c) for c in exact_cols if c in fields]
+    pins = F.array(*[F.col("_v")[i] for i in pin_idx]) if pin_idx else F.array().cast("array<string>")
     sig = F.concat_ws(
         "\u0002",
         F.array_join(F.transform("_v", _digit_key), "\u0003"),
-        F.array_join(F.transform(F.concat(F.array(*[F.col("_v")[i] for i in pin_idx]) if pin_idx
-                                          else F.array().cast("array<string>"), "_x"),
-                                 lambda x: F.coalesce(x, F.lit("\u0001"))), "\u0003"),
+        F.array_join(F.transform(F.concat(pins, "_x"), lambda x: F.coalesce(x, F.lit("\u0001"))), "\u0003"),
     )
-    # Distinct normalised tuples, keyed by the tuple itself (exact) and numbered by their lowest id.
-    # The aggregation combines map-side, so a tuple repeated by many rows shrinks before the shuffle.
-    tuples = (
-        norm.groupBy("_v", "_x")
-        .agg(F.min("_id").alias("_tid"))
-        .withColumn("_sig", sig)
-        .withColumn("_blk", F.xxhash64("_sig"))
-    )
-    members = norm.join(tuples.select("_v", "_x", F.col("_tid").alias("_k")), ["_v", "_x"]).select("_id", "_k")
-    left = tuples.select(*[F.col(c).alias("l" + c) for c in tuples.columns])
-    right = tuples.select(*[F.col(c).alias("r" + c) for c in tuples.columns])
+    return (_tuple_rows(df, id_col, fields, exact_cols).groupBy("_v", "_x").agg(F.min("_id").alias("_tid"))
+            .withColumn("_sig", sig).withColumn("_blk", F.xxhash64("_sig")))
+
+
+def link_tuples(left: DataFrame, right: DataFrame, k: int, threshold: float, allowed: Column) -> DataFrame:
+    """Pairs of distinct tuples of ``k`` fields, one from each side, whose fields all pass at ``threshold``.
+
+    ``allowed`` is a condition on the ids ``l_tid`` and ``r_tid``.  Returns
+    ``_ka, _kb`` (the ids), the tuples, ``scores``, ``similarity`` (their mean)
+    and ``min_score``.
+    """
+    left = left.select(*[F.col(c).alias("l" + c) for c in left.columns])
+    right = right.select(*[F.col(c).alias("r" + c) for c in right.columns])
     cheap = F.forall(F.zip_with("l_v", "r_v", lambda a, b: _cheap_ok(a, b, threshold)), lambda x: x)
-    cond = (
-        (F.col("l_blk") == F.col("r_blk"))
-        & (F.col("l_sig") == F.col("r_sig"))
-        & (F.col("l_tid") < F.col("r_tid"))
-        & cheap
-    )
-    cand = left.join(right, cond, "inner")
+    cand = left.join(right, (F.col("l_blk") == F.col("r_blk")) & (F.col("l_sig") == F.col("r_sig")) & allowed & cheap)
     la, ra = _ratio_inputs(F.col("l_v"), F.col("r_v"))
     cand = cand.select("l_tid", "r_tid", "l_v", "r_v", "l_x", "r_x", lcs_ratios(la, ra).alias("_ratios"))
     scored = cand.select(
@@ -131,15 +116,44 @@ def scored_tuple_pairs(
         F.col("l_v").alias("_va"), F.col("r_v").alias("_vb"), F.col("l_x").alias("_xa"), F.col("r_x").alias("_xb"),
         _scores(F.col("l_v"), F.col("r_v"), F.col("_ratios"), k).alias("scores"),
     )
-    scored = scored.select(
-        "_ka",
-        "_kb",
-        "_va", "_vb", "_xa", "_xb",
-        "scores",
+    return scored.select(
+        "*",
         (F.aggregate("scores", F.lit(0.0), lambda acc, x: acc + x) / F.lit(float(k))).alias("similarity"),
         F.array_min("scores").alias("min_score"),
     ).where(F.col("min_score") >= F.lit(threshold))
-    return scored, members
+
+
+def scored_tuple_pairs(
+    df: DataFrame,
+    id_col: str,
+    fields: Sequence[str],
+    threshold: float = 0.8,
+    exact_cols: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """Candidate tuple pairs that pass at ``threshold``, with exact field scores.
+
+    Returns ``(pairs, members)``: pairs as ``link_tuples`` gives them; members
+    maps each row ``_id`` to its tuple id ``_k`` (the tuple's lowest row id).
+    """
+    tuples = distinct_tuples(df, id_col, fields, exact_cols)
+    members = _tuple_rows(df, id_col, fields, exact_cols).join(tuples.select("_v", "_x", F.col("_tid").alias("_k")), ["_v", "_x"]).select("_id", "_k")
+    return link_tuples(tuples, tuples, len(fields), threshold, F.col("l_tid") < F.col("r_tid")), members
+
+
+def best_matches(records: DataFrame, record_id: str, others: DataFrame, other_id: str, fields: Sequence[str], threshold: float = 0.8) -> DataFrame:
+    """``other_id``, ``match_id``, ``similarity``: for every row of ``others`` that matches some record, the most similar one.
+
+    Two rows match when every field passes at ``threshold``, equal fields
+    included.  Means closer than 1e-9 are ties, which the lowest ``record_id``
+    wins.  Both sides are compared as distinct tuples, so repeated rows cost one
+    comparison; of equal records only the lowest id can win.
+    """
+    links = link_tuples(distinct_tuples(records, record_id, fields), distinct_tuples(others, other_id, fields), len(fields), threshold, F.lit(True))
+    top = F.max("similarity").over(Window.partitionBy("_kb"))
+    best = (links.select("_ka", "_kb", F.col("_vb").alias("_v"), "similarity").withColumn("_top", top).where(F.col("similarity") > F.col("_top") - _EPS)
+            .groupBy("_v").agg(F.min(F.struct("_ka", "similarity")).alias("_best")))
+    rows = _tuple_rows(others, other_id, fields).join(best, "_v")
+    return rows.select(F.col("_id").alias(other_id), F.col("_best._ka").alias("match_id"), F.col("_best.similarity").alias("similarity"))
 
 
 def expand_to_ids(pairs: DataFrame, members: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -183,16 +197,7 @@ def fuzzy_pairs(
     lookup = (pairs.select(F.col("_ka").alias("_k"), F.col("_va").alias("_v"), F.col("_xa").alias("_x"))
               .unionByName(pairs.select(F.col("_kb").alias("_k"), F.col("_vb").alias("_v"), F.col("_xb").alias("_x")))
               .dropDuplicates(["_k"]))
-    fields = list(fields)
-    pinned = [c for c in exact_cols if c not in fields]
-    norm = normalized_fields(df, id_col, fields + pinned)
-    k = len(fields)
-    norm = norm.select(
-        "_id",
-        F.slice("_v", 1, k).alias("_v"),
-        F.slice("_v", k + 1, len(pinned)).alias("_x") if pinned else F.array().cast("array<string>").alias("_x"),
-    )
-    members = norm.join(lookup, ["_v", "_x"]).select("_id", "_k")
+    members = _tuple_rows(df, id_col, fields, exact_cols).join(lookup, ["_v", "_x"]).select("_id", "_k")
     extra = ["min_score"] if with_min_score else []
     return expand_to_ids(pairs, members, extra)
 

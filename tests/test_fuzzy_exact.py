@@ -21,25 +21,26 @@ def render(v):
     return str(v).strip().lower()
 
 
-def all_pairs(rows, ids, t=0.8):
+def scores_of(a, b, t=0.8):
+    """Field scores of two rendered rows, or nothing when a field fails."""
     digits = lambda s: re.findall(r"[0-9]+", s)
+    scores = []
+    for x, y in zip(a, b):
+        if x is None and y is None:
+            scores.append(1.0)
+        elif x is None or y is None or digits(x) != digits(y) or (s := lcs_ratio(x, y)) < t:
+            return []
+        else:
+            scores.append(s)
+    return scores
+
+
+def all_pairs(rows, ids, t=0.8):
     out = {}
     for i in range(len(rows)):
         for j in range(i + 1, len(rows)):
-            scores, ok = [], True
-            for x, y in zip(rows[i], rows[j]):
-                if x is None and y is None:
-                    scores.append(1.0)
-                elif x is None or y is None or digits(x) != digits(y):
-                    ok = False
-                    break
-                else:
-                    s = lcs_ratio(x, y)
-                    if s < t:
-                        ok = False
-                        break
-                    scores.append(s)
-            if ok and sum(scores) / len(scores) < 1:
+            scores = scores_of(rows[i], rows[j], t)
+            if scores and sum(scores) / len(scores) < 1:
                 out[(min(ids[i], ids[j]), max(ids[i], ids[j]))] = sum(scores) / len(scores)
     return out
 
@@ -80,5 +81,5 @@ def test_random_tables_match_all_pairs(spark, rows, t):
 
 def test_plan_has_no_cartesian_product(spark):
     df = spark.read.parquet(data_dir("sf0.001") + "/census_records.parquet")
-    plan = fuzzy.fuzzy_pairs(df, "record_id", FIELDS)._jdf.queryExecution().executedPlan().toString()
+    plan = fuzzy.scored_tuple_pairs(df, "record_id", FIELDS)[0]._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
