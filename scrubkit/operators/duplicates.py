@@ -59,6 +59,16 @@ def detect_duplicates(df: DataFrame, id_col: str, subset: Sequence[str] | None =
     )
 
 
+def removed_repeats(df: DataFrame, id_col: str, subset: Sequence[str] | None = None, keep: str = "first",
+                    exclude: Sequence[str] = ()) -> DataFrame:
+    """Rows that ``remove_duplicates`` drops when it keeps the first or last: their id and ``matched_id``, the row that stays."""
+    keys = _subset(df, id_col, subset, exclude)
+    stays = (F.max if keep == "last" else F.min)(qcol(id_col))
+    groups = df.groupBy(*[qcol(k) for k in keys]).agg(stays.alias("matched_id"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    rows = _key_join(df.select(qcol(id_col).alias("_rid"), *[qcol(k) for k in keys]), groups, keys)
+    return rows.where(F.col("_rid") != F.col("matched_id")).select(F.col("_rid").alias(id_col), "matched_id")
+
+
 def remove_duplicates(df: DataFrame, id_col: str, subset: Sequence[str] | None = None, keep: str = "first",
                       exclude: Sequence[str] = ()) -> DataFrame:
     """Keep the first (lowest id), the last (highest id) or none of each group of equal rows.

@@ -17,14 +17,14 @@ count of every stage is a flag column summed in one final aggregate.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scrubkit.functions.columns import is_string, qcol
+from scrubkit.functions.columns import is_string, qcol, render_text
 from scrubkit.functions.dates import date_like_name, parse_date, standardize_date_text
 from scrubkit.functions.text import (
     apply_case, bool_token, collapse_ws, is_corrector_marker, is_notation_value, is_range_value,
@@ -62,6 +62,8 @@ class CorrectionConfig:
     classify_sample: int = 50
     delimiter_sample: int = 100
     date_sample: int = 100
+    # Further date layouts: pairs of a Spark datetime pattern and the shape (a regular expression) of its values.
+    date_layouts: tuple[tuple[str, str], ...] = ()
 
 
 @dataclass
@@ -71,13 +73,22 @@ class _Flag:
     flag: str
 
 
-@dataclass
 class CorrectionResult:
-    """Corrected table (lazy), its change log and the fitted column decisions."""
+    """Corrected table (lazy), the column decisions behind it, and what changed."""
+
+    def __init__(self, chain: _Chain) -> None:
+        self._chain = chain
+        self.df = chain.output()
+        self.decisions = chain.decisions
+
+    @cached_property
+    def log(self) -> DataFrame:
+        """Cells changed per stage and column; counted over the whole table when first asked for."""
+        return self._chain.log(self.df.sparkSession)
 
-    df: DataFrame
-    log: DataFrame
-    decisions: dict = field(default_factory=dict)
+    def changed_cells(self) -> DataFrame:
+        """One row per changed cell: the id, ``column``, its text ``before`` and ``after``, and the ``operations`` that changed it, in order."""
+        return self._chain.changed_cells()
 
 
 # ---------------------------------------------------------------------------
@@ -146,13 +157,16 @@ def _share(vals: list[dict], key: str) -> float | None:
 
 
 class _Chain:
-    def __init__(self, df: DataFrame, id_col: str, protect: Sequence[str], sample_n: int = 0):
+    def __init__(self, df: DataFrame, id_col: str, protect: Sequence[str], sample_n: int = 0, decisions: dict | None = None):
         self.columns = list(df.columns)
         self.id_col = id_col
         self.protect = set(protect) | {id_col}
         self.df = df
         self.flags: list[_Flag] = []
         self.decisions: dict = {}
+        self.given = decisions  # fitted on another table; nothing is fitted then
+        self.texts = self.text_columns()
+        self.df = df.select("*", F.array(*[qcol(c) for c in self.texts]).cast("array<string>").alias("__before"))
         self._n = 0
         # A bounded sample of the text columns that every first-values fit runs on.  Present
         # values are those the missing-value stage keeps; later fitted stages never null a value.
@@ -184,13 +198,23 @@ class _Chain:
             name = self._flag_name()
             extra.append(cond.alias(name))
             self.flags.append(_Flag(c, op, name))
-        self.df = self.df.select(*sel, *[F.col(f) for f in keep_flags], *extra)
+        self.df = self.df.select(*sel, "__before", *[F.col(f) for f in keep_flags], *extra)
         if self.fit is not None:
             self.fit = self.fit.select(*[(new[c].alias(c) if c in new else qcol(c)) for c in self.fit_columns])
 
     def output(self) -> DataFrame:
         return self.df.select(*[qcol(c) for c in self.columns])
 
+    def changed_cells(self) -> DataFrame:
+        def cell(i: int, c: str) -> Column:
+            done = F.array(*[F.when(F.col(f.flag), F.lit(f.operation)) for f in self.flags if f.column == c]).cast("array<string>")
+            return F.struct(F.lit(c).alias("column"), F.col("__before")[i].alias("before"), render_text(qcol(c), self.df.schema[c].dataType).alias("after"),
+                            F.filter(done, lambda o: o.isNotNull()).alias("operations"))
+
+        kind = "array<struct<column:string,before:string,after:string,operations:array<string>>>"
+        cells = F.array(*[cell(i, c) for i, c in enumerate(self.texts)]).cast(kind)
+        return self.df.select(qcol(self.id_col), F.inline(F.filter(cells, lambda x: F.size(x["operations"]) > 0)))
+
     def log(self, spark: SparkSession) -> DataFrame:
         if not self.flags:
             return spark.createDataFrame([], LOG_SCHEMA)
@@ -218,18 +242,15 @@ def _missing_stage(ch: _Chain) -> None:
     ch.apply(new, changed)
 
 
-def _string_stage(ch: _Chain, case: str | None, punctuation: bool, cfg: CorrectionConfig) -> None:
-    cols = ch.text_columns()
+def _string_decisions(ch: _Chain, cols: Sequence[str], punctuation: bool, cfg: CorrectionConfig) -> dict[str, dict]:
+    """Per column, from its first values: whether it holds ranges or a notation, and whether its delimiters become spaces."""
     flags = {
         "rng": is_range_value,
         "nota": is_notation_value,
         "dot": lambda v: v.contains("."),
         "und": lambda v: v.contains("_"),
     }
-    n = max(cfg.classify_sample, cfg.delimiter_sample)
-    firsts = ch.first_values(cols, flags, n)
-    label = string_label(case, punctuation)
-    new, changed, decisions = {}, {}, {}
+    firsts, decisions = ch.first_values(cols, flags, max(cfg.classify_sample, cfg.delimiter_sample)), {}
     for c in cols:
         head = firsts[c][: cfg.classify_sample]
         wide = firsts[c][: cfg.delimiter_sample]
@@ -237,12 +258,21 @@ def _string_stage(ch: _Chain, case: str | None, punctuation: bool, cfg: Correcti
         nota = (_share(head, "nota") or 0.0) > 0.3
         delim = punctuation and not rng and not nota and any(v["dot"] for v in wide) and any(v["und"] for v in wide)
         decisions[c] = {"range": rng, "notation": nota, "delimiters": delim}
+    return decisions
+
+
+def _string_stage(ch: _Chain, case: str | None, punctuation: bool, cfg: CorrectionConfig) -> None:
+    cols = ch.text_columns()
+    decisions = ch.given["strings"] if ch.given else _string_decisions(ch, cols, punctuation, cfg)
+    label = string_label(case, punctuation)
+    new, changed = {}, {}
+    for c in cols:
         v = qcol(c)
         t = strip_ws(v)
-        if delim:
+        if decisions[c]["delimiters"]:
             t = F.translate(t, "._", "  ")
         t = collapse_ws(t)
-        if not nota:
+        if not decisions[c]["notation"]:
             t = apply_case(t, case)
         new[c] = t
         if label:
@@ -259,10 +289,12 @@ def date_decisions(df: DataFrame, id_col: str, cols: Sequence[str], n: int = 100
 
 def _date_stage(ch: _Chain, cfg: CorrectionConfig) -> None:
     text = ch.text_columns()
-    if cfg.date_columns is not None:
+    if ch.given:
+        targets = ch.given["date_columns"]
+    elif cfg.date_columns is not None:
         targets = [c for c in cfg.date_columns if c in text]
     else:
-        firsts = ch.first_values(text, {"ok": lambda v: parse_date(v).isNotNull()}, cfg.date_sample)
+        firsts = ch.first_values(text, {"ok": lambda v: parse_date(v, cfg.date_layouts).isNotNull()}, cfg.date_sample)
         shares = {c: _share(firsts[c], "ok") for c in text}
         targets = [c for c in text if (shares[c] or 0.0) > 0.5 or (cfg.trust_date_names and date_like_name(c))]
         ch.decisions["date_shares"] = shares
@@ -270,7 +302,7 @@ def _date_stage(ch: _Chain, cfg: CorrectionConfig) -> None:
     new, changed = {}, {}
     for c in targets:
         v = qcol(c)
-        nv = standardize_date_text(v)
+        nv = standardize_date_text(v, cfg.date_layouts)
         new[c] = nv
         changed[c] = (OP_DATES, ~v.eqNullSafe(nv))
     ch.apply(new, changed)
@@ -278,8 +310,9 @@ def _date_stage(ch: _Chain, cfg: CorrectionConfig) -> None:
 
 def whole_number(v):
     """The text as BIGINT without passing through floating point; null unless it is whole and in range."""
-    exact = numeric_text(v).try_cast("decimal(38,10)")
-    return F.when(exact == exact.cast("decimal(38,0)"), exact.cast("decimal(38,0)").try_cast("long"))
+    exact = numeric_text(v).try_cast("decimal(30,10)")
+    whole = exact.cast("decimal(20,0)")  # both fit one common type; a wider one would round fractions away before comparing
+    return F.when(exact == whole, whole.try_cast("long"))
 
 
 def type_decisions(df: DataFrame, cols: Sequence[str]) -> dict[str, dict]:
@@ -311,7 +344,7 @@ def type_decisions(df: DataFrame, cols: Sequence[str]) -> dict[str, dict]:
 
 def _type_stage(ch: _Chain) -> None:
     cols = ch.text_columns()
-    dec = type_decisions(ch.df, cols)
+    dec = ch.given["types"] if ch.given else type_decisions(ch.df, cols)
     ch.decisions["types"] = dec
     new, changed = {}, {}
     for c in cols:
@@ -335,11 +368,17 @@ def _type_stage(ch: _Chain) -> None:
 
 
 def correct_formats(df: DataFrame, id_col: str, config: CorrectionConfig | None = None,
-                    protect: Sequence[str] = ()) -> CorrectionResult:
-    """Run the correction chain; ``protect`` columns (and the id) are never touched."""
+                    protect: Sequence[str] = (), decisions: dict | None = None) -> CorrectionResult:
+    """Run the correction chain; ``protect`` columns (and the id) are never touched.
+
+    With the ``decisions`` of an earlier run over a table with the same text
+    columns, nothing is fitted: columns keep the formats and types decided there
+    and values that don't fit become null.
+    """
     cfg = config or CorrectionConfig()
     n = max(cfg.classify_sample, cfg.delimiter_sample, cfg.date_sample)
-    ch = _Chain(df, id_col, protect, sample_n=n if (cfg.normalize_strings or cfg.standardize_dates) else 0)
+    fitted = decisions is None and (cfg.normalize_strings or cfg.standardize_dates)
+    ch = _Chain(df, id_col, protect, sample_n=n if fitted else 0, decisions=decisions)
     _missing_stage(ch)
     if cfg.normalize_strings:
         _string_stage(ch, cfg.string_case, cfg.normalize_punctuation, cfg)
@@ -347,20 +386,20 @@ def correct_formats(df: DataFrame, id_col: str, config: CorrectionConfig | None
         _date_stage(ch, cfg)
     if cfg.correct_types:
         _type_stage(ch)
-    return CorrectionResult(ch.output(), ch.log(df.sparkSession), ch.decisions)
+    return CorrectionResult(ch)
 
 
 def standardize_missing(df: DataFrame, id_col: str, protect: Sequence[str] = ()) -> CorrectionResult:
     ch = _Chain(df, id_col, protect)
     _missing_stage(ch)
-    return CorrectionResult(ch.output(), ch.log(df.sparkSession), ch.decisions)
+    return CorrectionResult(ch)
 
 
 def normalize_strings(df: DataFrame, id_col: str, case: str | None = "lower", punctuation: bool = True,
                       protect: Sequence[str] = (), config: CorrectionConfig | None = None) -> CorrectionResult:
     ch = _Chain(df, id_col, protect)
     _string_stage(ch, case, punctuation, config or CorrectionConfig())
-    return CorrectionResult(ch.output(), ch.log(df.sparkSession), ch.decisions)
+    return CorrectionResult(ch)
 
 
 def standardize_dates(df: DataFrame, id_col: str, date_columns: Sequence[str] | None = None,
@@ -368,7 +407,7 @@ def standardize_dates(df: DataFrame, id_col: str, date_columns: Sequence[str] |
     cfg = CorrectionConfig(date_columns=tuple(date_columns) if date_columns is not None else None)
     ch = _Chain(df, id_col, protect)
     _date_stage(ch, cfg)
-    return CorrectionResult(ch.output(), ch.log(df.sparkSession), ch.decisions)
+    return CorrectionResult(ch)
 
 
 def correct_types(df: DataFrame, id_col: str, protect: Sequence[str] = ()) -> CorrectionResult:
@@ -376,7 +415,7 @@ def correct_types(df: DataFrame, id_col: str, protect: Sequence[str] = ()) -> Co
     ch = _Chain(df, id_col, protect)
     _missing_stage(ch)
     _type_stage(ch)
-    return CorrectionResult(ch.output(), ch.log(df.sparkSession), ch.decisions)
+    return CorrectionResult(ch)
 
 
 def normalize_whitespace(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -202,6 +202,17 @@ def fuzzy_pairs(
     return expand_to_ids(pairs, members, extra)
 
 
+def pair_scores(pairs: DataFrame, rows: DataFrame, id_col: str, fields: Sequence[str], left_col: str = "left_id", right_col: str = "right_id") -> DataFrame:
+    """Given row pairs with their normalised fields ``l_v`` and ``r_v`` and the ``scores`` of all fields."""
+    norm = normalized_fields(rows, id_col, fields)
+    a = norm.select(F.col("_id").alias(left_col), F.col("_v").alias("l_v"))
+    b = norm.select(F.col("_id").alias(right_col), F.col("_v").alias("r_v"))
+    p = pairs.select(left_col, right_col).join(a, left_col).join(b, right_col)
+    la, ra = _ratio_inputs(F.col("l_v"), F.col("r_v"))
+    p = p.select(left_col, right_col, "l_v", "r_v", lcs_ratios(la, ra).alias("_ratios"))
+    return p.select(left_col, right_col, "l_v", "r_v", _scores(F.col("l_v"), F.col("r_v"), F.col("_ratios"), len(fields)).alias("scores"))
+
+
 def score_pairs(
     pairs: DataFrame,
     rows: DataFrame,
@@ -220,16 +231,7 @@ def score_pairs(
     re-thresholding without rescoring.
     """
     k = len(fields)
-    norm = normalized_fields(rows, id_col, fields)
-    a = norm.select(F.col("_id").alias(left_col), F.col("_v").alias("l_v"))
-    b = norm.select(F.col("_id").alias(right_col), F.col("_v").alias("r_v"))
-    p = pairs.select(left_col, right_col).join(a, left_col).join(b, right_col)
-    la, ra = _ratio_inputs(F.col("l_v"), F.col("r_v"))
-    p = p.select(left_col, right_col, "l_v", "r_v", lcs_ratios(la, ra).alias("_ratios"))
-    p = p.select(
-        left_col, right_col, "l_v", "r_v",
-        _scores(F.col("l_v"), F.col("r_v"), F.col("_ratios"), k).alias("scores"),
-    )
+    p = pair_scores(pairs, rows, id_col, fields, left_col, right_col)
     idx = F.sequence(F.lit(0), F.lit(k - 1))
     out = p.select(
         left_col, right_col, "scores",

@@ -46,9 +46,11 @@ def _ranges(count: int, found: Sequence[float], quantiles: Sequence[float]) -> l
 
 
 def exact_quantiles(df: DataFrame, values: Mapping[str, Column], counts: Mapping[str, int],
-                    found: Mapping[str, Sequence[float]], quantiles: Sequence[float]) -> dict[str, list[float]]:
+                    found: Mapping[str, Sequence[float]], quantiles: Sequence[float], interpolate: bool = True) -> dict[str, list[float]]:
     """Quantiles of every expression in ``values``, interpolated linearly at rank ``q * (count - 1)``.
 
+    Without ``interpolate`` the value at the rank below is returned as it stands.
+
     ``counts`` and ``found`` hold each expression's number of non-null values
     and its ``fences``.  Expressions without values are left out.
     """
@@ -76,6 +78,6 @@ def exact_quantiles(df: DataFrame, values: Mapping[str, Column], counts: Mapping
         for k, q in enumerate(quantiles):
             rank, (low, high) = q * (counts[name] - 1), r["at"][2 * k:2 * k + 2]
             part = rank - math.floor(rank)
-            result.append(low if low == high else (1 - part) * low + part * high)
+            result.append(low if low == high or not interpolate else (1 - part) * low + part * high)
         out[name] = result
     return out

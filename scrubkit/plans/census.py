@@ -101,9 +101,15 @@ def sample_keep_duplicates(spark: SparkSession, folder: str, n: int = 2000, seed
 
 # --- corrections ------------------------------------------------------------
 
-def standardize_missing(spark: SparkSession, folder: str) -> DataFrame:
-    """Corrector markers in text columns become nulls."""
-    return fmt.standardize_missing(load(spark, folder), ID, META).df
+def with_corrections_log(result: fmt.CorrectionResult, step: str, out_dir: str | None = None) -> DataFrame:
+    """The corrected table; the cells changed per column are written to ``log`` in the output folder of the step."""
+    result.log.write.mode("overwrite").parquet(f"{output_dir(result.df.sparkSession, out_dir, step)}/log")
+    return result.df
+
+
+def standardize_missing(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Corrector markers in text columns become nulls; the step is logged."""
+    return with_corrections_log(fmt.standardize_missing(load(spark, folder), ID, META), "standardize_missing", out_dir)
 
 
 def detect_notation_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,15 +127,15 @@ def normalize_case(spark: SparkSession, folder: str, case: str = "title") -> Dat
     return fmt.normalize_case(load(spark, folder), CATEGORIES, case)
 
 
-def normalize_strings(spark: SparkSession, folder: str) -> DataFrame:
-    """Whitespace, delimiters and lower case, guarded by range and notation tests."""
-    return fmt.normalize_strings(load(spark, folder), ID, "lower", True, META).df
+def normalize_strings(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Whitespace, delimiters and lower case, guarded by range and notation tests; the step is logged."""
+    return with_corrections_log(fmt.normalize_strings(load(spark, folder), ID, "lower", True, META), "normalize_strings", out_dir)
 
 
-def standardize_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """interview_date read in any of eight layouts and rendered dd/MM/yyyy."""
+def standardize_dates(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """interview_date read in any of eight layouts and rendered dd/MM/yyyy; the step is logged."""
     r = fmt.standardize_dates(load(spark, folder), ID, ["interview_date"], META)
-    return r.df.select(ID, "interview_date")
+    return with_corrections_log(r, "standardize_dates", out_dir).select(ID, "interview_date")
 
 
 def date_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,9 +155,14 @@ def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(ID, value.alias("value"), F.lit(conv).alias("converted"))
 
 
-def correct_formats(spark: SparkSession, folder: str) -> DataFrame:
-    """The default correction chain: markers, strings, dates, types."""
-    return fmt.correct_formats(load(spark, folder), ID, protect=META).df
+def correct_formats(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The default correction chain: markers, strings, dates, types; every stage is logged."""
+    return with_corrections_log(fmt.correct_formats(load(spark, folder), ID, protect=META), "correct_formats", out_dir)
+
+
+def explain_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cell that the default correction chain changed: old and new text, and the stages that did it."""
+    return fmt.correct_formats(load(spark, folder), ID, protect=META).changed_cells()
 
 
 def corrections_log(spark: SparkSession, folder: str) -> DataFrame:

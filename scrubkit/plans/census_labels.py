@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scrubkit.operators import duplicates as dup
 from scrubkit.operators import fuzzy, injection
 from scrubkit.operators.evaluation import compare_sets, confusion, unordered
+from scrubkit.operators.match_model import judge, learn, pair_features
 from scrubkit.operators.reviews import current_verdicts, labelled_pairs, sweep
 from scrubkit.plans.census import FIELDS, ID, THRESHOLD, TYPO_COLUMNS, attributes, load
 from scrubkit.sources.tables import cut_lineage, output_dir, read_table
@@ -116,6 +117,24 @@ def tune_fuzzy_threshold(spark: SparkSession, folder: str) -> DataFrame:
     return s.orderBy(F.desc("f1"), F.desc("threshold")).limit(1).select("threshold", "precision", "recall", "f1")
 
 
+def learn_match_model(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Learn from reviewers' verdicts which pairs are duplicates, save the model, and judge the pairs held out from learning.
+
+    Each fifth pair, by the sum of its ids, is held out.  Without verdicts of
+    both kinds there is nothing to learn, and no pair is judged.
+    """
+    df, out = load(spark, folder), output_dir(spark, out_dir, "census_match_model")
+    pairs = labelled_pairs(current_verdicts(read_table(spark, folder, "pair_reviews")), df, ID).withColumnRenamed("positive", "label")
+    examples = cut_lineage(pair_features(pairs, df, ID, FIELDS).join(pairs, ["id1", "id2"]), f"{out}/examples")
+    held_out = (F.col("id1") + F.col("id2")) % 5 == 0
+    known = examples.where(~held_out)
+    if known.select("label").distinct().count() < 2:
+        return spark.createDataFrame([], "id1 long, id2 long, label boolean, probability double, predicted boolean")
+    model = learn(known)
+    model.write().overwrite().save(f"{out}/model")
+    return judge(model, examples.where(held_out)).select("id1", "id2", "label", "probability", "predicted")
+
+
 def review_queue(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """Best unreviewed fuzzy pairs first, ranked from 1."""
     df = load(spark, folder)

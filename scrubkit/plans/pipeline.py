@@ -53,7 +53,9 @@ def _count(df: DataFrame) -> int:
 def run_cleaning(df: DataFrame, id_col: str | None, name: str, out_dir: str, config: PipelineConfig | None = None,
                  protect: Sequence[str] = (), compare_exclude: Sequence[str] = (),
                  fuzzy_fields: Sequence[str] | None = None, order_by: Sequence[str] | None = None) -> CleanRun:
-    """Clean ``df`` and write ``<name>_cleaned`` (CSV), profiles, corrections and duplicates reports.
+    """Clean ``df`` and write ``<name>_cleaned`` (CSV), profiles, corrections and duplicates reports, and row counts by step.
+
+    Of every fuzzy pair the later row goes, or the earlier one if ``config.keep`` is last.
 
     ``protect`` columns are never corrected; ``compare_exclude`` columns (with
     the id) are left out of duplicate comparison and fuzzy fields.  Without a
@@ -112,7 +114,7 @@ def run_cleaning(df: DataFrame, id_col: str | None, name: str, out_dir: str, con
         fields = list(cfg.fuzzy_subset) if cfg.fuzzy_subset else list(fuzzy_fields or [c for c in kept.columns if c not in excluded])
         pairs = _materialize(fuzzy.fuzzy_pairs(kept, id_col, fields, cfg.fuzzy_threshold), f"{out_dir}/{name}_fuzzy_pairs")
         if cfg.remove_fuzzy:
-            losers = pairs.select(F.col("id2").alias(id_col)).distinct()  # ids of the later rows
+            losers = pairs.select(F.col("id1" if cfg.keep == "last" else "id2").alias(id_col)).distinct()
             out = _materialize(kept.join(losers, id_col, "left_anti"), f"{out_dir}/{name}_cleaned_table")
     rows_out = _count(out)
     dups_found = rows_in - rows_kept
@@ -130,6 +132,9 @@ def run_cleaning(df: DataFrame, id_col: str | None, name: str, out_dir: str, con
     if cfg.profiling:
         profile_step(out, "profiling_after", "profile_after")
 
+    counts = [("format_correction", rows_in, rows_in), ("exact_duplicates", rows_in, rows_kept), ("fuzzy_duplicates", rows_kept, rows_out)]
+    (spark.createDataFrame(counts, "step string, rows_before long, rows_after long").coalesce(1)
+     .write.mode("overwrite").json(f"{out_dir}/{name}_step_rows.json"))
     log_rows = [(i + 1, s, m, float(v) if v is not None else None) for i, (s, m, v) in enumerate(steps)]
     step_log = spark.createDataFrame(log_rows, STEP_LOG_SCHEMA)
     step_log.coalesce(1).write.mode("overwrite").json(f"{out_dir}/{name}_step_log.json")

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubkit.operators import formats as fmt
 from scrubkit.plans.pipeline import PipelineConfig, run_cleaning
 from scrubkit.sources import uploads as up
-from scrubkit.sources.tables import output_dir, read_table, shared_dir, table_exists
+from scrubkit.sources.tables import cut_lineage, output_dir, read_table, state_dir, table_exists
+
+
+# Columns of the campaign staging table and their types.
+CAMPAIGN_COLUMNS = {
+    "age": "bigint", "job": "string", "marital": "string", "education": "string", "default": "string", "housing": "string", "loan": "string",
+    "contact": "string", "month": "string", "day_of_week": "string", "duration": "bigint", "campaign": "bigint", "pdays": "bigint",
+    "previous": "bigint", "poutcome": "string", "emp_var_rate": "double", "cons_price_idx": "double", "cons_conf_idx": "double",
+    "euribor3m": "double", "nr_employed": "double", "y": "string",
+}
 
 
 def _classified(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,9 +44,17 @@ def csv_read_delimited(spark: SparkSession, folder: str) -> DataFrame:
     return up.long_values(acc).select("file_id", "line_no", "column", "value")
 
 
-def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that do not parse into their file's columns, with the reason."""
-    return up.rejected_lines(_classified(spark, folder))
+def quarantine_bad_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Lines that do not parse into their file's columns, with the reason, set aside in a quarantine table."""
+    return cut_lineage(up.rejected_lines(_classified(spark, folder)), f"{output_dir(spark, out_dir, 'upload_quarantine')}/quarantine")
+
+
+def load_campaign_uploads(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """All accepted lines of the uploaded campaign files as one typed staging table, by the column names in each file's header."""
+    files = read_table(spark, folder, "upload_files").where((F.col("dataset") == "campaign") & (F.col("layout") == "semicolon"))
+    lines = up.accepted_lines(up.classified_lines(files, read_table(spark, folder, "upload_lines")))
+    table = lines.select("file_id", "line_no", *[up.typed_field(name, kind).alias(name) for name, kind in CAMPAIGN_COLUMNS.items()])
+    return cut_lineage(table, f"{output_dir(spark, out_dir, 'campaign_uploads')}/campaign_contacts")
 
 
 def upload_line_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,20 +75,17 @@ def upload_line_audit(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("distinct_lines") - F.col("header_lines") - F.col("rejected")).alias("data_lines"))
 
 
-def _state_dir(spark: SparkSession, folder: str, job: str) -> str:
-    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/scrubkit/{job}/{tag}"
-
-
 def ingest_uploads_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Parse every new file by its layout into per-dataset staging tables, quarantining bad lines.
 
+    ``tables/<dataset>`` has the columns that its files' headers name; a file
+    without one of them has nulls there (read it with ``mergeSchema``).
     Files already recorded as loaded are skipped.  Staging and quarantine are
     written per file partition with dynamic overwrite, and a file is recorded
     as loaded only after both writes, so a rerun after a stop rewrites the
     same partitions instead of appending twice.
     """
-    out = out_dir.rstrip("/") if out_dir else _state_dir(spark, folder, "ingest_uploads")
+    out = out_dir.rstrip("/") if out_dir else state_dir(spark, folder, "ingest_uploads")
     files = read_table(spark, folder, "upload_files")
     lines = read_table(spark, folder, "upload_lines")
     loaded_path = f"{out}/loaded_files"
@@ -87,6 +99,11 @@ def ingest_uploads_job(spark: SparkSession, folder: str, out_dir: str | None = N
                                            F.col("values").alias("fields"))
         (acc.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dataset", "file_id").parquet(f"{out}/staging"))
+        for r in acc.groupBy("dataset").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("columns")))).alias("names")).collect():
+            # one row per dataset, with the header names of its files
+            own = acc.where(F.col("dataset") == r["dataset"])
+            (own.select("file_id", "line_no", *[up.field_named(n, "columns", "fields").alias(n) for n in r["names"]]).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(f"{out}/tables/{r['dataset']}"))
         (up.rejected_lines(cl).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_id").parquet(f"{out}/quarantine"))
         batch.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(loaded_path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,11 @@ def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return f"{shared_dir(spark)}/scrubkit/{job}/{uuid.uuid4().hex}"
 
 
+def state_dir(spark: SparkSession, folder: str, job: str) -> str:
+    """The folder where a restartable ``job`` over the tables in ``folder`` keeps its state from run to run."""
+    return f"{shared_dir(spark)}/scrubkit/{job}/{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def cut_lineage(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as parquet under ``folder`` and read it back, ending its lineage."""
     df.write.mode("overwrite").parquet(folder)

@@ -108,6 +108,19 @@ def long_values(accepted: DataFrame) -> DataFrame:
     return e.select("file_id", "line_no", "layout", F.col("e.c").alias("column"), F.col("e.v").alias("value"))
 
 
+def field_named(name: str, names: str = "names", values: str = "values") -> Column:
+    """The field that a line's own header calls ``name``; null when it has no such column, the first when it has several."""
+    at = F.array_position(names, F.lit(name)).cast("int")
+    return F.when(at > 0, F.get(values, at - 1))
+
+
+def typed_field(name: str, kind: str) -> Column:
+    """As ``field_named``, in a type; a field that isn't a number of that type is null, text stays as written."""
+    field = field_named(name)
+    pattern = {"bigint": INTEGER_PATTERN, "double": NUMBER_PATTERN}.get(kind)
+    return F.when(field.rlike(pattern), field.try_cast(kind)) if pattern else field
+
+
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
