@@ -1,11 +1,11 @@
 """Interleaving of sources so that every stretch of the corpus holds them in their target proportions.
 
-The sources' texts are dealt into blocks of about equal size.  A source with
-weight w may place its j-th block no earlier than (j-1)/w and must place it by
-j/w; of all blocks that may be placed, the one with the earliest deadline comes
-next.  With weights that add up to one, no source is ever a whole block ahead
-of or behind its share.  Weights are rounded to fractions of a fixed period,
-after which the schedule repeats, so one period serves a corpus of any size.
+The texts of a source are dealt into blocks of about equal size.  Think of all
+sources as flowing at once, each at the pace of its weight, and faster once
+others are used up.  A block is released when its first byte would flow and due
+when its last one would.  Of the released blocks, the one that is due first comes
+next.  As the flow itself meets all these times, so does this order, and no
+source is ever a whole block ahead of or behind its share.
 """
 
 from __future__ import annotations
@@ -13,99 +13,93 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubkit.llm.staging import documents
 
-PERIOD = 4096
-
-
-def period_shares(weights: Sequence[float], period: int = PERIOD) -> list[int]:
-    """Slots of a period for every weight, at least one each, by largest remainder."""
-    if len(weights) > period:
-        raise ValueError("a period needs at least one slot per source")
-    total, free = sum(weights), period - len(weights)
-    exact = [free * w / total for w in weights]
-    shares = [int(x) for x in exact]
-    rest = sorted(range(len(weights)), key=lambda i: shares[i] - exact[i])[:free - sum(shares)]
-    return [1 + s + (i in set(rest)) for i, s in enumerate(shares)]
-
-
-def period_schedule(shares: Sequence[int]) -> list[list[int]]:
-    """Slots of each source within one period of ``sum(shares)`` slots, earliest deadline first."""
-    period = sum(shares)
-    release = lambda i, j: j * period // shares[i]
-    deadline = lambda i, j: -(-(j + 1) * period // shares[i])
-    waiting = [(0, i, 0) for i in range(len(shares))]
-    heapq.heapify(waiting)
-    ready: list[tuple[int, int, int]] = []
-    slots: list[list[int]] = [[] for _ in shares]
-    for t in range(period):
-        while waiting and waiting[0][0] <= t:
-            _, i, j = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline(i, j), i, j))
-        _, i, j = heapq.heappop(ready)
-        slots[i].append(t)
-        if j + 1 < shares[i]:
-            heapq.heappush(waiting, (release(i, j + 1), i, j + 1))
-    return slots
+NEW = ("source_block", "slot")
+
+
+def block_times(blocks: Sequence[int], weights: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
+    """First slot and end (exclusive) of the time in which each block has its turn, source by source."""
+    n, w = np.asarray(blocks, np.int64), np.asarray(weights, float)
+    used_up = np.sort(n / w)
+    order = np.argsort(n / w, kind="stable")
+    gone = np.concatenate([[0], np.cumsum(n[order])])
+    pace = np.concatenate([np.cumsum(w[order][::-1])[::-1], [0]])
+    place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+
+    def flown(turns: np.ndarray) -> np.ndarray:
+        """Blocks of all sources that have flown when every source has had ``turns`` times its weight, or all it has."""
+        k = np.searchsorted(used_up, turns)
+        return gone[k] + turns * pace[k]
+
+    each, slack = np.repeat(w, n), 1e-9 * (1 + n.sum())
+    return np.floor(flown(place / each) + slack).astype(np.int64), np.ceil(flown((place + 1) / each) - slack).astype(np.int64)
+
+
+def schedule(blocks: Sequence[int], weights: Sequence[float]) -> list[np.ndarray]:
+    """Slots of the blocks of every source; all slots from 0 on are taken once."""
+    release, due = block_times(blocks, weights)
+    coming = np.argsort(release, kind="stable")
+    slots, ready, k = np.zeros(len(release), np.int64), [], 0
+    starts, deadlines, coming = release[coming].tolist(), due[coming].tolist(), coming.tolist()
+    for t in range(len(coming)):
+        while k < len(coming) and (starts[k] <= t or not ready):
+            heapq.heappush(ready, (deadlines[k], coming[k]))
+            k += 1
+        slots[heapq.heappop(ready)[1]] = t
+    return np.split(slots, np.cumsum(blocks)[:-1]) if len(blocks) else []
 
 
 def interleave(df: DataFrame, source: str = "source", text: str = "text", id_col: str = "doc_id", weights: Mapping[str | None, float] | None = None,
-               flatten: float = 0.7, block_bytes: int = 1 << 18, most_sources: int = 1000) -> DataFrame:
+               flatten: float = 0.7, block_bytes: int = 1 << 18, most_blocks: int = 1 << 18) -> DataFrame:
     """``df`` with ``source_block`` and ``slot``; sorted by slot, the rows follow the target weights.
 
     Without ``weights`` a source weighs its share of bytes to the power
-    ``flatten``.  The ``most_sources`` sources of most weight have slots of their
-    own.  All others share the remaining slots, where each advances at the pace
-    of its own weight.  Every row is kept: once a source is used up, its slots
-    stay empty and the others go on in their proportions.  Null sources form one
-    source; a given weight must be positive and missing ones count 1.
+    ``flatten``.  Blocks hold ``block_bytes``, or more where the corpus would
+    have over ``most_blocks`` of them.  Sources smaller than a block can't be a
+    block off; they share the blocks of their common weight.  Every row is kept,
+    and the others go on in their proportions once a source is used up.  Null
+    sources form one source, a null text has no bytes, a given weight must be
+    positive and missing ones count 1.  Columns of ``df`` with the names of the new
+    ones give way to them.
     """
     spark, kind = df.sparkSession, df.schema[source].dataType.simpleString()
-    size = F.octet_length(F.coalesce(F.col(text), F.lit(""))) + 1
-    sizes = df.groupBy(F.col(source).alias("_source")).agg(F.sum(size).alias("_bytes"))
+    rows = df.toDF(*[f"_own_{i}" for i in range(len(df.columns))])
+    own = dict(zip(df.columns, rows.columns))
+    size = F.octet_length(F.coalesce(F.col(own[text]), F.lit(""))) + 1
+    sizes = rows.groupBy(F.col(own[source]).alias("name")).agg(F.sum(size).alias("bytes"))
     if weights is None:
-        sizes = sizes.withColumn("_weight", F.pow("_bytes", F.lit(flatten)))
+        sizes = sizes.withColumn("weight", F.pow("bytes", F.lit(flatten)))
     else:
-        given = spark.createDataFrame([(s, float(w)) for s, w in weights.items()], f"_given {kind}, _weight double")
-        sizes = (sizes.join(F.broadcast(given), sizes["_source"].eqNullSafe(given["_given"]), "left")  # as many rows as `weights`
-                 .select("_source", "_bytes", F.coalesce("_weight", F.lit(1.0)).alias("_weight")))
-    largest = sizes.orderBy(F.desc("_weight"), F.desc("_bytes"), "_source").limit(most_sources).collect()  # at most `most_sources` rows
-    own = F.broadcast(spark.createDataFrame([(r["_source"],) for r in largest], f"_own {kind}"))
-    others = sizes.join(own, sizes["_source"].eqNullSafe(own["_own"]), "left_anti")
-    rest = others.agg(F.sum("_weight")).first()[0] if len(largest) == most_sources else None
-    shares = [r["_weight"] for r in largest] + ([rest] if rest else [])
-    slots = period_schedule(period_shares(shares)) if shares else []
-    plan = spark.createDataFrame([(r["_source"], max(1, -(-r["_bytes"] // block_bytes)), at) for r, at in zip(largest, slots)],
-                                 f"_source {kind}, _blocks long, _slots array<long>")
-    key = F.xxhash64(id_col, text)
-
-    def placed(rows: DataFrame, turn: Column) -> DataFrame:
-        """``turn`` counts the slots of the row's source, or of all sources that share slots, from the start of the corpus."""
-        return rows.withColumn("slot", F.floor(turn / F.size("_slots")) * PERIOD + F.get("_slots", (turn % F.size("_slots")).cast("int"))).select(
-            *df.columns, "source_block", "slot")
-
-    mixed = placed(df.join(F.broadcast(plan), df[source].eqNullSafe(plan["_source"])).withColumn("source_block", F.pmod(key, F.col("_blocks"))),
-                   F.col("source_block"))
-    if not rest:
-        return mixed
-    at = F.pmod(key, F.lit(1 << 40)) / float(1 << 40) * F.col("_bytes") / block_bytes  # in blocks from the start of the source
-    tail = df.join(own, df[source].eqNullSafe(own["_own"]), "left_anti")
-    tail = (tail.join(others, tail[source].eqNullSafe(others["_source"])).withColumn("source_block", F.floor(at))
-            .withColumn("_turn", F.floor(at * rest / F.col("_weight"))).withColumn("_slots", F.array(*map(F.lit, slots[-1])).cast("array<long>")))
-    return mixed.union(placed(tail, F.col("_turn")))
+        given = spark.createDataFrame([(s, float(w)) for s, w in weights.items()], f"given {kind}, weight double")
+        sizes = sizes.join(given, sizes["name"].eqNullSafe(given["given"]), "left").select("name", "bytes", F.coalesce("weight", F.lit(1.0)).alias("weight"))
+    total = sizes.agg(F.sum("bytes")).first()[0] or 0
+    block = max(block_bytes, -(-total // most_blocks))
+    large = sizes.where(F.col("bytes") >= block).orderBy(F.desc("bytes"), "name").collect()  # at most `most_blocks`
+    small = sizes.where(F.col("bytes") < block).agg(F.sum("bytes").alias("bytes"), F.sum("weight").alias("weight")).first()
+    sources = [*large, *([small] if small["bytes"] else [])]
+    blocks = [-(-r["bytes"] // block) for r in sources]
+    slots = schedule(blocks, [r["weight"] for r in sources])
+    numbers = spark.createDataFrame([(r["name"], i) for i, r in enumerate(large)], f"name {kind}, number int")
+    plan = spark.createDataFrame([(i, n, at.tolist()) for i, (n, at) in enumerate(zip(blocks, slots))], "number int, blocks long, slots array<long>")
+    # Both tables hold one row per large source, and the slots of `most_blocks` blocks together.
+    found = (rows.join(F.broadcast(numbers), rows[own[source]].eqNullSafe(numbers["name"]), "left").withColumn("number", F.coalesce("number", F.lit(len(large))))
+             .join(F.broadcast(plan), "number").withColumn("source_block", F.pmod(F.xxhash64(own[id_col], own[text]), F.col("blocks"))))
+    return found.select(*[F.col(o).alias(c) for c, o in own.items() if c not in NEW], "source_block", F.get("slots", F.col("source_block").cast("int")).alias("slot"))
 
 
 def interleave_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Block and slot of every document, for sources flattened towards equal weights."""
-    return interleave(documents(spark, folder)).select("doc_id", "source", "source_block", "slot")
+    return interleave(documents(spark, folder).select("doc_id", "source", "text")).select("doc_id", "source", "source_block", "slot")
 
 
 def in_mixed_order(docs: DataFrame) -> DataFrame:
     """All rows of ``docs``, sorted so that files written from it follow the schedule."""
-    names = [f"_own_{i}" for i in range(len(docs.columns))]
+    names = [f"_column_{i}" for i in range(len(docs.columns))]
     source, text, id_col = (names[docs.columns.index(c)] for c in ("source", "text", "doc_id"))
     mixed = interleave(docs.toDF(*names), source, text, id_col).withColumn("_tie", F.xxhash64(id_col, text))
     ordered = mixed.repartitionByRange("slot", "_tie").sortWithinPartitions("slot", "_tie")

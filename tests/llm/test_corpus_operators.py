@@ -206,23 +206,54 @@ def test_exact_personal_data():
         ("email", "a.b@mail.example.com"), ("phone", "+1 (546) 555-9275"), ("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111")]
 
 
-def test_mix_stays_within_a_block():
-    shares = mixing.period_shares([5, 3, 1, 0.01, 7], 512)
-    for share, slots in zip(shares, mixing.period_schedule(shares)):
-        taken = np.searchsorted(slots, np.arange(513))
-        assert (np.abs(taken - np.arange(513) * share / 512) < 1).all()
+def flow(blocks, weights):
+    """After each slot, the blocks that every source should have had: exact sharing by weight among the sources not used up."""
+    had, goal = [Fraction(0)] * len(blocks), []
+    for _ in range(sum(blocks)):
+        left = Fraction(1)
+        while left:
+            active = [i for i, b in enumerate(blocks) if had[i] < b]
+            total = sum(weights[i] for i in active)
+            step = min(left, min((blocks[i] - had[i]) * total / weights[i] for i in active))
+            for i in active:
+                had[i] += step * weights[i] / total
+            left -= step
+        goal.append(list(had))
+    return goal
+
+
+@pytest.mark.parametrize("blocks,weights", [([300, 20, 100], [5, 3, 1]), ([400] + [7] * 19, [50] + [1] * 19), ([1, 1, 1], [1, 9, 2]), ([50], [3])])
+def test_no_source_is_ever_a_block_off(blocks, weights):
+    slots = mixing.schedule(blocks, weights)
+    assert sorted(np.concatenate(slots)) == list(range(sum(blocks)))
+    for t, goal in enumerate(flow(blocks, list(map(Fraction, weights))), 1):
+        assert all(abs((at < t).sum() - g) < 1 for at, g in zip(slots, goal))
+
+
+def test_thousands_of_sources_keep_their_weights():
+    draw = np.random.default_rng(2)
+    weights = np.concatenate([[1000.0], draw.integers(1, 5, 4999)])
+    blocks = (3 * weights).astype(int)  # all are used up at the same time
+    share, n = weights / weights.sum(), blocks.sum()
+    for at, p in zip(mixing.schedule(blocks, weights), share):
+        had = np.arange(1, len(at) + 1)
+        assert (had - p * (at + 1) < 1).all() and (p * at - (had - 1) < 1).all() and at[-1] < n
 
 
 def test_mix_keeps_every_row(spark, folder):
     docs = spark.createDataFrame(ROWS, SCHEMA)
     assert Counter(map(tuple, mixing.in_mixed_order(docs).collect())) == Counter(ROWS)
-    assert mixing.interleave(docs, most_sources=1).where("slot is null").count() == 0
+    clashing = docs.withColumns({c: F.lit("own") for c in ("name", "number", "blocks", "slots", "bytes", "weight", "_source", "_own_0", "source_block")})
+    for size in (1, 1000, 1 << 18):
+        got = mixing.interleave(clashing, block_bytes=size, most_blocks=50)
+        assert got.count() == len(ROWS) and got.where("slot is null or source_block is null or number <> 'own'").count() == 0
+    assert mixing.in_mixed_order(clashing).columns == clashing.columns
 
 
 def test_mix_follows_the_weights_of_all_sources(spark):
     docs = spark.range(8000).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 4).alias("source"), F.lit("x" * 99).alias("text"))
     weights = {"s0": 10, "s1": 8, "s2": 3, "s3": 1}
-    rows = mixing.interleave(docs, weights=weights, most_sources=2, block_bytes=1000).collect()
+    rows = mixing.interleave(docs, weights=weights, block_bytes=1000).collect()
     assert len(rows) == 8000
     end = max(r.slot for r in rows if r.source == "s0")  # until then no source is used up
     for source, weight in weights.items():
