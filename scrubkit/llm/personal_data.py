@@ -1,10 +1,11 @@
 """Personal data in texts, found by weak supervision.
 
 Exact patterns give the certain finds: e-mail addresses, IP addresses, card and
-phone numbers.  Looser candidates (a phone number without its plus sign, an
-address written with "at" and "dot", and so on) are judged by labelers that each
-look at something else: the form, a list of known name parts, and the words
-around.  Expectation-maximisation estimates from all their votes how reliable
+phone numbers.  Looser candidates are a phone number without its plus sign, an
+address written with "at" and "dot", a number as long as a card's that fails the
+check, and any long run of letters and digits, which may be a password or access
+key.  They are judged by labelers that each look at something else: the form, a
+list of known name parts, and the words around.  Expectation-maximisation estimates from all their votes how reliable
 each labeler is, and a logistic classifier trained on the resulting
 probabilities decides about every span.  Votes and features are yes/no values,
 so the whole corpus enters the training as a small table of counts.
@@ -13,7 +14,9 @@ so the whole corpus enters the training as a small table of counts.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from scrubkit.llm.staging import documents, stage
 
 KINDS = ("email", "ip", "card", "phone")
+ALL_KINDS = (*KINDS, "secret")
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -30,10 +34,16 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)+")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+_DIGIT = re.compile("[0-9]")
 _LOOSE = {
     "email": re.compile(r"\b[\w.+-]{1,64}(?: ?[\[(] ?at ?[\])] ?| at )[\w-]{1,63}(?:(?: ?[\[(] ?dot ?[\])] ?| dot |\.)[A-Za-z]{2,10})+\b", re.I),
     "phone": re.compile(r"(?<![\w+.-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ -])[0-9]{3,4}[ -][0-9]{3,4}(?![\w-])"),
+    "card": re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9]){13,18}(?![0-9])"),
+    "secret": re.compile(r"(?<![\w+/-])(?=[A-Za-z+/_-]{0,60}[0-9])(?=[0-9+/_-]{0,60}[A-Za-z])[A-Za-z0-9+/_-]{16,}={0,2}"),
 }
+# Beginnings and lengths of widely used access keys.
+KEY_STARTS = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-", "eyJ")
+KEY_LENGTHS = (20, 24, 32, 40, 64, 128)
 # Parts of names of mail providers and hosts, and words that announce a contact.
 PROVIDERS = re.compile(r"example|gmail|mail|outlook|yahoo|hotmail|icloud|proton", re.I)
 CUES = {
@@ -41,6 +51,7 @@ CUES = {
     "phone": re.compile(r"phone|call|tel|mobile|cell|fax|contact|reach", re.I),
     "ip": re.compile(r"\bip\b|host|server|address", re.I),
     "card": re.compile(r"card|visa|credit|pay", re.I),
+    "secret": re.compile(r"token|secret|passw|pwd|key|credential|auth", re.I),
 }
 LABELERS = ("pattern", "gazetteer", "context", "shape")
 AROUND = 40
@@ -86,18 +97,31 @@ def exact_spans(text: str) -> list[tuple[int, str, int]]:
 
 
 def loose_spans(text: str, taken: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
-    """Possible finds that no exact pattern covers."""
-    found = [(m.start(), kind, m.end()) for kind, p in _LOOSE.items() for m in p.finditer(text)]
-    return [s for s in found if not any(a < s[2] and s[0] < b for a, _, b in taken)]
+    """Possible finds that no exact pattern covers; ``taken`` are the exact ones in order of start."""
+    starts = [a for a, _, _ in taken]
+    reach = list(accumulate((b for _, _, b in taken), max))  # how far the spans up to each one go
+    free = lambda a, b: not (i := bisect_left(starts, b)) or reach[i - 1] <= a
+    kinds = _LOOSE if _DIGIT.search(text) else ("email",)
+    return [(m.start(), kind, m.end()) for kind in kinds for m in _LOOSE[kind].finditer(text) if free(*m.span())]
+
+
+def _random_looking(span: str) -> bool:
+    """Whether letters and digits alternate as often as in a generated key."""
+    return len(re.findall(r"[0-9]+", span)) * 8 >= len(span)
 
 
 def votes(text: str, start: int, kind: str, end: int, exact: bool) -> int:
     """One bit per labeler that calls the span personal data."""
     span, before = text[start:end], text[max(0, start - AROUND):start]
     digits = sum(c.isdigit() for c in span)
-    named = bool(PROVIDERS.search(span)) if kind == "email" else span.lstrip("+(").startswith(("1", "0", "44", "49", "33", "34", "555")) or "555" in span
-    shape = "dot" in span.lower() or "." in span if kind == "email" else 9 <= digits <= 19 or exact
-    return sum(bit << i for i, bit in enumerate((exact, named, bool(CUES[kind].search(before)), shape)))
+    if kind == "secret":
+        pattern, named, shape = _random_looking(span), span.startswith(KEY_STARTS) or len(span) in KEY_LENGTHS, bool(re.search(r"[:=]\s*[\"']?$", before))
+    elif kind == "email":
+        pattern, named, shape = exact, bool(PROVIDERS.search(span)), "dot" in span.lower() or "." in span
+    else:
+        start_known = ("3", "4", "5", "6") if kind == "card" else ("1", "0", "44", "49", "33", "34", "555")
+        pattern, named, shape = exact, span.lstrip("+(").startswith(start_known) or "555" in span, exact or kind == "phone" and 9 <= digits <= 15
+    return sum(bit << i for i, bit in enumerate((pattern, named, bool(CUES[kind].search(before)), shape)))
 
 
 def estimate_reliability(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
@@ -149,22 +173,22 @@ def accepted_votes(found: DataFrame) -> dict[str, list[int]]:
     patterns = np.array([[r["votes"] >> i & 1 for i in range(len(LABELERS))] for r in rows], float)
     counts = np.array([r["count"] for r in rows], float)
     target, _ = estimate_reliability(patterns, counts)
-    features = np.column_stack([patterns, *[[r["kind"] == k for r in rows] for k in KINDS]]).astype(float)
+    features = np.column_stack([patterns, *[[r["kind"] == k for r in rows] for k in ALL_KINDS]]).astype(float)
     weights = train_classifier(features, target, counts)
     keep = features @ weights[:-1] + weights[-1] > 0
-    return {k: [r["votes"] for r, yes in zip(rows, keep) if yes and r["kind"] == k] for k in KINDS}
+    return {k: [r["votes"] for r, yes in zip(rows, keep) if yes and r["kind"] == k] for k in ALL_KINDS}
 
 
 def find(df: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``exact`` and ``spans``: the certain finds, and these together with all others that are accepted.
 
-    Spans are sorted by start and then in the order of ``KINDS``; positions are
+    Spans are sorted by start and then in the order of ``ALL_KINDS``; positions are
     code points and the end is exclusive.
     """
     found = stage(candidates(df, id_col, text), "personal-data")
     accepted = accepted_votes(found)
     learnt = lambda s: F.lit(False) if not accepted else F.coalesce(*[F.when(s["kind"] == k, s["votes"].isin(v)) for k, v in accepted.items()])
-    order = lambda s: F.struct(s["start"].alias("start"), F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).alias("rank"),
+    order = lambda s: F.struct(s["start"].alias("start"), F.array_position(F.array(*map(F.lit, ALL_KINDS)), s["kind"]).alias("rank"),
                                s["end"].alias("end"), s["kind"].alias("kind"))
     spans = lambda test: F.array_sort(F.transform(F.filter("spans", test), order))
     return found.select("doc_id", spans(lambda s: s["exact"]).alias("exact"), spans(lambda s: s["exact"] | learnt(s)).alias("spans"))
@@ -179,4 +203,5 @@ def find_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     found = find(documents(spark, folder))
     counts = [_count("exact", kind) for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(line(F.col("exact")), 256).alias("base_sha256"), line(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(line(F.col("exact")), 256).alias("base_sha256"), line(F.col("spans")).alias("spans"),
+                        F.size("spans").cast("long").alias("n_spans"))

@@ -3,7 +3,8 @@
 Each document is measured and held against a few rules.  Failures are then
 counted by host.  A host with few documents says little about itself, so its
 failure rate is drawn towards the rate of all hosts by a beta prior fitted to
-their spread.  Documents of a host that fails nearly always go as well.
+their spread.  Documents of a host that surely fails more often than not go as
+well.
 """
 
 from __future__ import annotations
@@ -65,27 +66,33 @@ def junk_rules() -> dict[str, Column]:
     }
 
 
-def host_verdicts(measured: DataFrame, host: str, limit: float = 0.9) -> DataFrame:
+def host_verdicts(measured: DataFrame, host: str, certainty: float = 1.645) -> DataFrame:
     """Per host: ``documents``, ``failures``, the shrunken ``failure_rate`` and ``host_rejected``.
 
     The prior Beta(a, b) has the mean failure rate of all documents and the
-    spread of the hosts' rates (method of moments).  Null hosts form one host.
+    spread of the hosts' rates, less what chance alone adds to it (method of
+    moments).  A host goes when it surely fails more often than not, and more
+    often than documents do on the whole: its rate has to lie ``certainty``
+    standard deviations of its own posterior above both.  Null hosts form one host.
     """
     failed = base_failed()
     for rule in junk_rules().values():
         failed = failed | rule
     hosts = measured.groupBy(F.col(host).alias("_host")).agg(F.count(F.lit(1)).alias("documents"), F.count_if(failed).alias("failures"))
     rate = F.col("failures") / F.col("documents")
-    m = hosts.agg((F.sum("failures") / F.sum("documents")).alias("mean"), F.var_pop(rate).alias("spread")).first()
+    m = hosts.agg((F.sum("failures") / F.sum("documents")).alias("mean"), F.var_pop(rate).alias("spread"), F.avg(1 / F.col("documents")).alias("chance")).first()
     mean = min(max(m["mean"] or 0.0, 1e-6), 1 - 1e-6)
-    strength = min(max(mean * (1 - mean) / max(m["spread"] or 0.0, 1e-9) - 1, 1.0), 1000.0)
-    shrunken = (F.col("failures") + mean * strength) / (F.col("documents") + strength)
-    return hosts.withColumn("failure_rate", shrunken).withColumn("host_rejected", F.col("failure_rate") > limit)
+    spread = (m["spread"] or 0.0) - mean * (1 - mean) * (m["chance"] or 0.0)
+    strength = min(max(mean * (1 - mean) / max(spread, 1e-9) - 1, 1.0), 1000.0)
+    weight = F.col("documents") + strength
+    doubt = F.sqrt(F.col("failure_rate") * (1 - F.col("failure_rate")) / (weight + 1))
+    return (hosts.withColumn("failure_rate", (F.col("failures") + mean * strength) / weight)
+            .withColumn("host_rejected", F.col("failure_rate") - certainty * doubt > max(0.5, mean)))
 
 
-def judge(measured: DataFrame, host: str, limit: float = 0.9) -> DataFrame:
+def judge(measured: DataFrame, host: str) -> DataFrame:
     """``measured`` rows (read twice) with ``base_failed`` and ``kept``."""
-    rejected = host_verdicts(measured, host, limit).where("host_rejected").select("_host", "host_rejected")
+    rejected = host_verdicts(measured, host).where("host_rejected").select("_host", "host_rejected")
     joined = measured.join(rejected, measured[host].eqNullSafe(rejected["_host"]), "left")
     return (joined.withColumn("base_failed", base_failed())
             .withColumn("kept", ~F.col("base_failed") & F.col("host_rejected").isNull()).drop("_host", "host_rejected"))

@@ -72,6 +72,15 @@ def test_quality_measures(spark, folder):
     assert all(r.kept != r.base_failed for r in got)
 
 
+def test_bad_hosts_go_and_small_ones_stay(spark):
+    good, junk = " ".join(f"word{i}" for i in range(60)), "# $ " * 20 + " ".join(f"w{i}" for i in range(60))
+    failing = {"fine": (3, 200), "bad": (85, 100), "small": (2, 2), "even": (50, 100), None: (90, 100)}
+    rows = [(i, h, junk if i < bad else good) for h, (bad, n) in failing.items() for i in range(n)]
+    docs = spark.createDataFrame(rows + [(i, f"host {i % 40}", good) for i in range(800)], "doc_id long, source string, text string")
+    kept = Counter(r.source for r in quality.keep_good(docs).collect())
+    assert {h: kept[h] for h in failing} == {"fine": 200, "bad": 0, "small": 2, "even": 100, None: 0}
+
+
 def test_shards_are_even_and_gapless(spark, folder):
     got = sharding.shard_documents(spark, folder, shards=7).collect()
     slots = {s: sorted(r.slot for r in got if r.shard == s) for s in range(7)}
@@ -206,6 +215,27 @@ def test_exact_personal_data():
         ("email", "a.b@mail.example.com"), ("phone", "+1 (546) 555-9275"), ("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111")]
 
 
+def test_personal_data_is_told_from_what_looks_like_it(spark):
+    """Labelers, estimation and classifier together, on made-up contacts, keys and numbers planted among plain words."""
+    draw = random.Random(9)
+    digits = lambda n: "".join(draw.choices("0123456789", k=n))
+    hexes = lambda n: "".join(draw.choices("0123456789abcdef", k=n))
+    prose = lambda: " ".join(draw.choices(["river", "stone", "walks", "over", "the", "high-performance", "old"], k=12))
+    real = [lambda: f"write to anna{digits(3)}@mail.example.com", lambda: f"call +1 212 555 {digits(4)}", lambda: f"contact bob{digits(2)} at mail dot example dot com",
+            lambda: f'token = "{hexes(40)}"', lambda: f"secret key: ghp_{hexes(36)}", lambda: f"host 10.0.{draw.randint(0, 255)}.7", lambda: f"phone (212) 555-{digits(4)}"]
+    fake = [lambda: f"number 7{digits(15)}9", lambda: "built with release-candidate-build-2 today", lambda: f"item {digits(3)}", lambda: "photosynthesis-and-respiration-chapter-4"]
+    luhn = lambda n: personal_data._luhn(n)
+    rows = []
+    for i in range(1400):
+        planted = (real if i % 2 else fake)[i // 2 % (7 if i % 2 else 4)]()
+        number = planted.split()[1] if planted.startswith("number") else ""
+        rows.append((i, f"{prose()} {planted} {prose()}", bool(i % 2) or bool(number) and luhn(number)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, real boolean")
+    found = {r.doc_id: len(r.spans) for r in personal_data.find(docs).collect()}
+    hits = Counter((real, found[i] > 0) for i, _, real in rows)
+    assert hits[True, True] >= 0.9 * (hits[True, True] + hits[True, False]) and hits[False, True] <= 0.05 * (hits[False, True] + hits[False, False])
+
+
 def flow(blocks, weights):
     """After each slot, the blocks that every source should have had: exact sharing by weight among the sources not used up."""
     had, goal = [Fraction(0)] * len(blocks), []
