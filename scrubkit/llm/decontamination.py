@@ -16,7 +16,7 @@ from scrubkit.llm.staging import documents, stage
 from scrubkit.llm.words import let, shingle_hashes, words
 
 SHINGLE = 5
-ITEMS_AT_ONCE = 5000
+RUNS_AT_ONCE = 50_000
 
 
 def simhash(hashes: Column) -> Column:
@@ -111,8 +111,9 @@ def similar_windows(docs: DataFrame, benchmark: DataFrame, id_col: str, text: st
     """
     items = (benchmark.select("item_id", _lower_words("text").alias("tokens")).where(F.size("tokens") > 0).groupBy("tokens")
              .agg(F.min("item_id").alias("item_id")).withColumn("n", F.size("tokens")).withColumn("item", F.xxhash64("tokens")))
-    items = stage(items.withColumn("runs", _shingles(F.col("tokens"))).withColumn("item_print", _prints("tokens"))
-                  .withColumn("part", F.pmod("item", F.lit(max(1, -(-benchmark.count() // ITEMS_AT_ONCE))))), "benchmark")
+    items = stage(items.withColumn("runs", _shingles(F.col("tokens"))).withColumn("item_print", _prints("tokens")), "benchmark")
+    runs = items.agg(F.sum(F.size("runs"))).first()[0] or 0
+    items = items.withColumn("part", F.pmod("item", F.lit(max(1, -(-runs // RUNS_AT_ONCE)))))
     portions = items.select("part", F.least("n", F.lit(SHINGLE)).alias("size")).distinct().collect() or [(0, SHINGLE)]
     tokens = _keyed(docs, id_col, text).withColumn("n_tokens", F.size("tokens"))
     found = None
@@ -146,7 +147,12 @@ def find_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text holds a benchmark passage."""
+    """``docs`` without the rows whose text holds a benchmark passage.
+
+    Items of fewer than five words are no passages: they occur in texts that have
+    nothing to do with the benchmark.  Null texts hold none.
+    """
+    benchmark = benchmark.where(F.size(_lower_words("text")) >= SHINGLE)
     key = F.struct(F.xxhash64("text").alias("h"), F.octet_length("text").alias("n"))
     leaks = similar_windows(docs.select(key.alias("key"), "text"), benchmark, "key", "text").select("doc_id").distinct()
     return docs.join(leaks, key == leaks["doc_id"], "left_anti")

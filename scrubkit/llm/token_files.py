@@ -178,5 +178,9 @@ def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokenize_in_file_order(docs: DataFrame) -> DataFrame:
-    """As ``tokenize_documents``, for a table that was written in the order in which it is to be trained on."""
-    return _round_trip(docs, [F.col("_metadata.file_name"), F.col("_metadata.row_index")])
+    """As ``tokenize_documents``, for a table that was written in the order in which it is to be trained on.
+
+    Spark numbers the files that it writes; beyond 100,000 of them, names no longer sort by number.
+    """
+    name = F.col("_metadata.file_name")
+    return _round_trip(docs, [F.regexp_extract(name, r"part-([0-9]+)", 1).try_cast("long"), name, F.col("_metadata.row_index")])

@@ -3,6 +3,8 @@
 A byte-level tokenizer never merges across the start of a word that follows a
 single space.  Texts are therefore cut there, and each distinct piece is
 encoded by the tokenizer once per worker; the ids equal those of the whole text.
+Texts that spell one of the vocabulary's added tokens go to the tokenizer whole,
+as such a token also decides how the text beside it is cut.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
 
@@ -48,11 +50,14 @@ class Encoder:
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Packed ids of every text; a null text has none."""
-        pieces = [_PIECES.findall(t or "") for t in texts]
+        texts = list(texts)
+        code = self.dtype.char
+        whole = {i: array(code, self.tokenizer.encode(t, add_special_tokens=False).ids).tobytes()
+                 for i, t in enumerate(texts) if t and any(token in t for token in self.added)}
+        pieces = [[] if i in whole else _PIECES.findall(t or "") for i, t in enumerate(texts)]
         if len(self.known) > _KEPT_PIECES:
             self.known.clear()
         new = list(set().union(*pieces) - self.known.keys())
-        code = self.dtype.char
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[piece] = array(code, found.ids).tobytes()
-        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+        return [whole[i] if i in whole else b"".join(map(self.known.__getitem__, p)) for i, p in enumerate(pieces)]

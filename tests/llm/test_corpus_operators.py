@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from scrubkit.llm import (decontamination, language_model, lengths, mixing, near_copies, personal_data, quality, sharding,
                           token_files, toxicity)
-from scrubkit.llm.tokens import tokenizer_file
+from scrubkit.llm.tokens import Encoder, tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, fingerprint string, slot string"
@@ -138,6 +138,20 @@ def test_token_files_round_trip(spark, folder):
         token_files.read_tokens(path, {r[0] for r in ROWS})
 
 
+def test_added_tokens_are_encoded_as_such():
+    plain = Tokenizer.from_file(tokenizer_file())
+    texts = ["one  <|endoftext|> two", "<|endoftext|><|endoftext|>", "a\n\n<|endoftext|>\n b", "<|endoftext", None, " and  so on "]
+    encoded = Encoder.of(tokenizer_file()).encode(texts)
+    assert [np.frombuffer(e, Encoder.of(tokenizer_file()).dtype).tolist() for e in encoded] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_short_items_remove_nothing(spark):
+    docs = spark.createDataFrame([(1, "yes we can do it now and here"), (2, None)], "doc_id long, text string")
+    items = lambda *texts: spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    assert decontamination.remove_contaminated(docs, items("Yes", "we can")).count() == 2
+    assert decontamination.remove_contaminated(docs, items("we can do it now")).count() == 1
+
+
 def test_length_table(spark, folder):
     table = lengths.document_lengths(spark, folder)
     plain = Tokenizer.from_file(tokenizer_file())
