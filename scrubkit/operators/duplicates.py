@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubkit.functions.columns import qcol
+from scrubkit.functions.columns import FRACTIONAL_TYPES, qcol
 
 KEEP_CHOICES = ("first", "last", "none")
 
@@ -74,17 +74,20 @@ def remove_duplicates(df: DataFrame, id_col: str, subset: Sequence[str] | None =
     """Keep the first (lowest id), the last (highest id) or none of each group of equal rows.
 
     Rows come back unchanged with all columns.  First and last are a single
-    aggregation: ``min``/``max`` of a struct led by the id picks the whole row.
+    aggregation: ``min``/``max`` of a struct led by the id picks the columns that
+    are not compared; the compared ones are the same in the whole group.
     """
     if keep not in KEEP_CHOICES:
         raise ValueError(f"keep must be one of {KEEP_CHOICES}, got {keep!r}")
     keys = _subset(df, id_col, subset, exclude)
-    payload = F.struct(qcol(id_col).alias("_id"), *[qcol(c).alias(c) for c in df.columns if c != id_col])
+    # A floating-point key may be stored as 0.0 where the row holds -0.0, so such columns travel with the row.
+    shared = {c for c in keys if c != id_col and not isinstance(df.schema[c].dataType, FRACTIONAL_TYPES)}
+    payload = F.struct(qcol(id_col).alias("_id"), *[qcol(c).alias(c) for c in df.columns if c != id_col and c not in shared])
     picked = F.max(payload) if keep == "last" else F.min(payload)
     agg = df.groupBy(*[qcol(k) for k in keys]).agg(picked.alias("_row"), F.count(F.lit(1)).alias("_n"))
     if keep == "none":
         agg = agg.where(F.col("_n") == 1)
-    return agg.select(*[(F.col("_row._id") if c == id_col else F.col("_row")[c]).alias(c) for c in df.columns])
+    return agg.select(*[(F.col("_row._id") if c == id_col else qcol(c) if c in shared else F.col("_row")[c]).alias(c) for c in df.columns])
 
 
 def duplicate_groups(df: DataFrame, id_col: str, subset: Sequence[str] | None = None,

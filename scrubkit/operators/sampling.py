@@ -30,11 +30,11 @@ def sample_rows(df: DataFrame, id_col: str, n: int, seed: int = 42, order_key: C
 
 def sample_keep_duplicates(df: DataFrame, id_col: str, keys: Sequence[str], n: int, seed: int = 42) -> DataFrame:
     """Every row of a repeated group, then non-members by seeded order up to ``n`` rows in all."""
-    sizes = group_firsts(df, id_col, keys).select(*keys, "group_size")
-    tagged = _key_join(df, sizes, keys).withColumn("is_member", F.col("group_size") > 1).drop("group_size")
-    members = tagged.where("is_member")
+    repeated = group_firsts(df, id_col, keys).where("group_size > 1").select(*map(qcol, keys))
+    members = _key_join(df, repeated, keys).withColumn("is_member", F.lit(True))
     m = members.count()
-    fill = max(n - m, 0)
-    others = (tagged.where(~F.col("is_member")).withColumn("_h", seeded_order(qcol(id_col), seed))
-              .orderBy("_h", qcol(id_col)).limit(fill).drop("_h"))
+    # At most m of the first n rows are members, so the n - m others wanted are among them.
+    first = df.withColumn("_h", seeded_order(qcol(id_col), seed)).orderBy("_h", qcol(id_col)).limit(n if m < n else 0)
+    others = (first.join(members.select(qcol(id_col)), id_col, "left_anti").orderBy("_h", qcol(id_col)).limit(max(n - m, 0))
+              .drop("_h").withColumn("is_member", F.lit(False)))
     return members.unionByName(others)

@@ -242,11 +242,10 @@ def review_fuzzy_pairs(spark: SparkSession, folder: str, k: int = 20) -> DataFra
 
 def duplicates_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Exact step (keep first) then fuzzy step (drop every id2): found, removed and totals."""
-    df = load(spark, folder)
-    kept = dup.remove_duplicates(df, ID, attributes(df), "first")
-    pairs = fuzzy.fuzzy_pairs(kept, ID, FIELDS, THRESHOLD)
-    out = drop_pair_members(kept, pairs, "first")
-    return summary_row(df, kept, pairs, out)
+    df, work = load(spark, folder), output_dir(spark, None, "duplicates_summary")
+    kept = cut_lineage(dup.remove_duplicates(df, ID, attributes(df), "first"), f"{work}/kept")
+    pairs = cut_lineage(fuzzy.fuzzy_pairs(kept, ID, FIELDS, THRESHOLD, work_dir=work), f"{work}/pairs")
+    return summary_row(df, kept, pairs, drop_pair_members(kept, pairs, "first"))
 
 
 def summary_row(df: DataFrame, kept: DataFrame, pairs: DataFrame, out: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from scrubkit.operators import duplicates as dup
 from scrubkit.operators import formats as fmt
 from scrubkit.operators.fuzzy import fuzzy_pairs
 from scrubkit.operators.imputation import fill_missing, fill_values
-from scrubkit.plans.census import FIELDS, ID, META, THRESHOLD, TYPO_COLUMNS, load
+from scrubkit.operators.spelling import learn_misspellings
+from scrubkit.plans.census import CATEGORIES, FIELDS, ID, META, THRESHOLD, TYPO_COLUMNS, load
 from scrubkit.plans.census_jobs import clean_census_job
 from scrubkit.plans.pipeline import PipelineConfig, run_cleaning
 from scrubkit.plans.streams import table_stream
@@ -57,6 +58,19 @@ def repair_typos_job(spark: SparkSession, folder: str, out_dir: str | None = Non
     return run_cleaning(after, ID, "census", out, PipelineConfig(), protect=META, compare_exclude=META).cleaned
 
 
+def learn_typo_dictionary_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Learn from the census and its revisions which category spellings are misspellings, and of what.
+
+    The dictionary is also written in the form that ``repair_spellings`` takes.
+    """
+    out = output_dir(spark, out_dir, "census_typo_dictionary")
+    rows = load(spark, folder).select(*CATEGORIES).unionByName(read_table(spark, folder, "census_revisions").select(*CATEGORIES))
+    found = cut_lineage(learn_misspellings(rows, CATEGORIES, THRESHOLD), f"{out}/misspellings")
+    known = found.where("value is not null").groupBy("column_name", "value").agg(F.sort_array(F.collect_list("variant")).alias("variants"))
+    known.write.mode("overwrite").parquet(f"{out}/typo_variants.parquet")
+    return found
+
+
 # --- missing values -----------------------------------------------------------
 
 def impute_census_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -28,7 +28,8 @@ def csv_read(spark: SparkSession, folder: str) -> DataFrame:
     """Header-first comma files as (file_id, line_no, column, value) with inferred column types."""
     acc = up.accepted_lines(_classified(spark, folder).where(F.col("layout") == "header"))
     vals = up.long_values(acc)
-    types = up.inferred_types(vals)
+    # Written first: Spark then knows the size of this small table and need not shuffle the values to join it.
+    types = cut_lineage(up.inferred_types(vals), f"{output_dir(spark, None, 'upload_types')}/types")
     return vals.join(types, ["file_id", "column"]).select("file_id", "line_no", "column", "value", "inferred_type")
 
 
@@ -97,7 +98,7 @@ def ingest_uploads_job(spark: SparkSession, folder: str, out_dir: str | None = N
         cl = up.classified_lines(todo, lines.join(batch, "file_id", "left_semi"))
         acc = up.accepted_lines(cl).select("dataset", "file_id", "line_no", F.col("names").alias("columns"),
                                            F.col("values").alias("fields"))
-        (acc.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (acc.repartition("file_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dataset", "file_id").parquet(f"{out}/staging"))
         for r in acc.groupBy("dataset").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("columns")))).alias("names")).collect():
             # one row per dataset, with the header names of its files
@@ -121,9 +122,10 @@ def clean_uploaded_census_job(spark: SparkSession, folder: str, out_dir: str | N
     census = F.array(*[F.lit(n) for n in up.CENSUS_NAMES])
     acc = up.accepted_lines(cl.where(F.col("layout").isin("header", "headerless")))
     acc = acc.where(F.array_sort("names") == F.array_sort(census))
-    by_name = F.map_from_arrays("names", "values")
+    by_name = F.map_from_arrays("names", "values")  # all fifteen names, each once
     wide = acc.join(files.select("file_id", "uploaded_at"), "file_id").select(
         "uploaded_at", "file_id", "line_no", *[by_name[n].alias(n) for n in up.CENSUS_NAMES])
+    wide = cut_lineage(wide, f"{out}/parsed")  # read by every profile, fit and count of the run
     order = ("uploaded_at", "file_id", "line_no")
     run = run_cleaning(wide, None, "census_uploads", out, PipelineConfig(), protect=order, compare_exclude=order,
                        order_by=order)

@@ -1,5 +1,6 @@
 """Repairs, imputation, removals, staging tables and the match model, against results worked out by hand or with plain Python."""
 
+import hashlib
 from collections import Counter
 
 from pyspark.ml import PipelineModel
@@ -7,6 +8,8 @@ from pyspark.ml import PipelineModel
 from scrubkit.operators import duplicates as dup
 from scrubkit.operators.imputation import fill_missing, fill_values
 from scrubkit.operators.match_model import judge, pair_features
+from scrubkit.operators.sampling import sample_keep_duplicates
+from scrubkit.operators.spelling import learn_misspellings
 from scrubkit.plans import census, census_labels, census_repairs, uploads
 from tests.conftest import data_dir
 
@@ -22,6 +25,23 @@ def test_known_misspellings_are_repaired(spark):
     assert got[0] == "Private" and got[6] == "private"
 
 
+def test_misspellings_are_learnt_from_counts(spark):
+    # made-up spellings and how often they occur
+    counts = {"private": 200, " Privae": 4, "privae": 6, "prvate": 15, "prvae": 1, "female": 90, "male": 100, "?": 50, None: 9, "11th": 300, "12th": 2, "11ht": 3}
+    df = spark.createDataFrame([(v, "private") for v, n in counts.items() for _ in range(n)], "kind string, other string")
+    got = {(r["column_name"], r["variant"]): (r["value"], r["occurrences"]) for r in learn_misspellings(df, ["kind", "other"]).collect()}
+    assert got == {("kind", "privae"): ("private", 10), ("kind", "prvate"): ("private", 15), ("kind", "prvae"): ("private", 1)}
+
+
+def test_samples_keep_all_repeated_rows(spark):
+    rows = [(i, "copy" if i % 10 == 0 else f"own {i}") for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, v string").repartition(5)
+    by_seed = sorted((i for i, v in rows if v != "copy"), key=lambda i: (hashlib.md5(f"42:{i}".encode()).hexdigest(), i))
+    for n in (5, 20, 50, 500):
+        got = {r["id"]: r["is_member"] for r in sample_keep_duplicates(df, "id", ["v"], n).collect()}
+        assert got == {**{i: True for i in range(0, 200, 10)}, **{i: False for i in by_seed[:max(0, n - 20)]}}
+
+
 def test_missing_cells_get_the_usual_value(spark):
     rows = [(1, 5, "b", None, None), (2, None, "a", 1.5, None), (3, 9, "-", 2.5, None), (4, 7, "b", None, None), (5, 1, "a", None, None), (6, None, None, None, None)]
     df = spark.createDataFrame(rows, "id long, n long, t string, d double, gone string")
