@@ -62,6 +62,12 @@ def long_form(values: dict[str, Column], name_col: str = "column", value_col: st
     ])
 
 
+def plain_number(text: Column) -> Column:
+    """Numbers that Spark writes with an exponent (``1.23E8``) in plain digits; any other text as it is."""
+    plain = F.regexp_replace(text.try_cast("decimal(38,16)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    return F.when(text.rlike(r"^-?[0-9]\.[0-9]+E-?[0-9]+$"), F.coalesce(plain, text)).otherwise(text)
+
+
 def render_text(c: Column, dt: T.DataType) -> Column:
     """Render a value as text the way a plain print would show it.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubkit.functions.columns import is_string, qcol
+from scrubkit.functions.columns import is_string, plain_number, qcol
 from scrubkit.functions.text import PROFILER_MARKERS, is_profiler_missing
 from scrubkit.operators import duplicates as dup
 from scrubkit.operators import formats as fmt
@@ -133,7 +133,7 @@ def corrections_summary(spark: SparkSession, folder: str) -> DataFrame:
 def profile_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The whole profile as (section, column, metric, value-as-text) rows, also written as JSON."""
     df = load(spark, folder)
-    txt = lambda c: F.col(c).cast("string")
+    txt = lambda c: plain_number(F.col(c).cast("string"))
     ds = profile.profile_dataset(df, attributes(df))
     parts = [ds.select(F.inline(F.array(*[
         F.struct(F.lit("dataset").alias("section"), F.lit(None).cast("string").alias("column"),
