@@ -7,6 +7,7 @@ import pytest
 
 from scrubkit.operators import arrivals, fuzzy
 from scrubkit.operators.merging import duplicate_clusters, merge_clusters
+from scrubkit.operators.retyped import match_retyped
 from scrubkit.plans.census_merging import revise
 from scrubkit.streaming.fuzzy_arrivals import incremental_fuzzy
 from tests.test_fuzzy_exact import render, scores_of
@@ -100,3 +101,32 @@ def test_merged_clusters_equal_a_plain_merge(spark, scratch_dir, seed):
     clusters = duplicate_clusters(df, "id", FIELDS, 0.8, scratch_dir)
     got = merge_clusters(df, clusters, "id", FIELDS).orderBy("id").collect()
     assert [tuple(r) for r in got] == expected and len(expected) < 40
+
+
+def test_retyped_texts_find_their_original(spark):
+    # made-up notes, typed again with words dropped, replaced or misspelt
+    draw = random.Random(11)
+    word = lambda: "".join(draw.choices("aeioustrnlm", k=draw.randint(3, 8)))
+    notes = [" ".join(word() for _ in range(draw.choice([4, 12, 60, 400]))) for _ in range(150)]
+    notes += ["room 12 é", "", None, "  ", "ab", notes[3].upper() + " "]
+
+    def retype(text):
+        words = (text or "").split()
+        for _ in range(len(words) // 8 + 1):
+            if words:
+                at = draw.randrange(len(words))
+                words[at:at + 1] = draw.choice([[], [word()], [words[at][1:]], [words[at] + "x"]])
+        return " ".join(words)
+
+    others = [(1000 + i, retype(n)) for i, n in enumerate(notes)] + [(2000, notes[3]), (2001, "room 13 é"), (2002, None), (2003, "AB"), (2004, "AB")]
+    best = {}
+    for i, text in others:
+        scores = [(sum(s), k) for k, n in enumerate(notes) if (n or "").strip() and (text or "").strip() and (s := matches((n,), (text,)))]
+        if scores:
+            best[i] = min((k, s) for s, k in scores if s > max(scores)[0] - 1e-9)
+    schema = "id long, notes string"
+    got = {r["other"]: (r["match_id"], r["similarity"]) for r in match_retyped(spark.createDataFrame(list(enumerate(notes)), schema), "id",
+                                                                           spark.createDataFrame(others, schema).withColumnRenamed("id", "other"), "other", "notes").collect()}
+    assert len(best) > 100 and got.keys() <= best.keys() and len(got) >= 0.99 * len(best)
+    assert all(got[i] == (best[i][0], pytest.approx(best[i][1])) for i in got)
+    assert got[2000][0] == 3 and got[2003] == got[2004] == (154, 1.0) and 2001 not in got
