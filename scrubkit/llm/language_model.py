@@ -14,8 +14,8 @@ word in every state is worked out once, not once per occurrence.  One more
 predictor adapts to the text itself: it expects the words seen so far, as often
 as they occurred, and more firmly the more there are.  A spelled word that the
 corpus holds is also expected as often as it was seen there, however many such
-words there are.  Counts cover all training texts.  Weights and corrections are learnt online, from a stream of
-decisions that are each predicted before they teach.
+words there are.  Counts, weights and corrections cover all training texts; a decision
+is always predicted without its own count before it teaches.
 """
 
 from __future__ import annotations
@@ -68,21 +68,30 @@ class Mixer:
             weight = None if times is None else np.repeat(times[rows], self.contexts)
             self.counts[bit] += np.bincount(slots[rows].ravel(), weight, self.counts.shape[1]).astype(np.float32)
 
-    def learn(self, slots: np.ndarray, bits: np.ndarray, batch: int = 4096) -> None:
-        """Adjust weights and corrections along a stream of decisions that the counts already include."""
+    def prepare(self) -> None:
+        """Work out what every table row says of a decision that it has counted, without that one count."""
+        n0, n1 = self.counts
+        self.odds = np.concatenate([np.log((n1 + 0.3) / (np.maximum(n0 - 1, 0) + 0.3)), np.log((np.maximum(n1 - 1, 0) + 0.3) / (n0 + 0.3))])
+        self.gates = np.minimum(np.frexp(np.maximum(n0 + n1 - 1, 0))[1], EVIDENCE - 1) + EVIDENCE * (np.arange(len(n0)) >> self.table_bits)
+
+    def learn(self, slots: np.ndarray, bits: np.ndarray, times: np.ndarray, batch: int = 4096) -> np.ndarray:
+        """Adjust weights and corrections along a stream of decisions that the prepared counts include.
+
+        Returns how much evidence every weight and every correction has met.
+        """
+        size, met = self.weights.size, np.zeros(self.weights.size + CELLS)
         for at in range(0, len(bits), batch):
-            s, y = slots[at:at + batch], bits[at:at + batch]
-            n0, n1 = np.maximum(self.counts[0][s] - (y == 0)[:, None], 0), np.maximum(self.counts[1][s] - (y == 1)[:, None], 0)
-            x = np.log((n1 + 0.3) / (n0 + 0.3))
-            gate = np.minimum(np.frexp(n0 + n1)[1], EVIDENCE - 1) + EVIDENCE * np.arange(self.contexts)
+            s, y, n = slots[at:at + batch], bits[at:at + batch].astype(np.int32), times[at:at + batch]
+            x, gate = self.odds[s + (y * self.counts.shape[1])[:, None]], self.gates[s]
             z = np.clip((x * self.weights.ravel()[gate]).sum(axis=1), -11.99, 11.99)
-            error = y - 1 / (1 + np.exp(-z))
-            size = self.weights.size
-            seen = np.bincount(gate.ravel(), (x * x).ravel(), size) + 100
-            self.weights += (0.3 * np.bincount(gate.ravel(), (x * error[:, None]).ravel(), size) / seen).reshape(self.weights.shape)
+            error = n * (y - 1 / (1 + np.exp(-z)))
+            seen = np.bincount(gate.ravel(), (x * x * n[:, None]).ravel(), size)
+            self.weights += (0.3 * np.bincount(gate.ravel(), (x * error[:, None]).ravel(), size) / (seen + 100)).reshape(self.weights.shape)
             cell = np.rint((z + 12) * ((CELLS - 1) / 24)).astype(int)
-            again = y - 1 / (1 + np.exp(-self.right[cell]))
-            self.right += np.bincount(cell, again, CELLS) / (np.bincount(cell, minlength=CELLS) + 100)
+            again, cells = n * (y - 1 / (1 + np.exp(-self.right[cell]))), np.bincount(cell, n, CELLS)
+            self.right += np.bincount(cell, again, CELLS) / (cells + 100)
+            met += np.concatenate([seen, cells])
+        return met
 
     def finish(self) -> None:
         """Fold counts and weights into one number per table row; scoring then only adds these up."""
@@ -172,39 +181,53 @@ def _state_contexts(state: int) -> list[np.uint64]:
     return [_u(0), _u(1 + language << 40), _u(1 + common << 44), _u(1 + state << 48)]
 
 
-def word_costs(table: np.ndarray, table_bits: int = 20, lessons: int = 200_000) -> np.ndarray:
-    """Log2 probability of every word (last column: the escape) in every state, from their counts in ``table``."""
+def word_costs(table: np.ndarray, table_bits: int = 20) -> np.ndarray:
+    """Log2 probability of every word (last column: the escape) in every state, from their counts in ``table``.
+
+    Words share most decisions of their paths, so a state is learnt from as
+    many decisions as there are words, each weighing as often as it was taken.
+    All of the table is used in every round; small tables take more rounds to settle.
+    """
     mixer, (word, node, bit) = Mixer(4, table_bits), word_paths(table.shape[1] - 1)
+    decisions, of_path = np.unique(2 * node + bit, return_inverse=True)
+    node, bit = decisions >> 1, decisions & 1
+    slots = lambda state: mixer.slots(node, _state_contexts(state))
+    taken = [np.bincount(of_path, table[state][word], len(node)) for state in range(STATES)]
     for state in range(STATES):
-        mixer.add(mixer.slots(node, _state_contexts(state)), bit, table[state][word])
-    if table.sum():
-        draw = np.random.default_rng(1)
-        by_word, bounds = np.argsort(word, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(word))])
-        for state in draw.permutation(np.repeat(np.arange(STATES), 8)):  # a stream of words as frequent as in the corpus
-            share = table[state].sum() / table.sum()
-            if (n := int(lessons * share / 8)):
-                words = draw.choice(table.shape[1], n, p=table[state] / table[state].sum())
-                sizes = np.diff(bounds)[words]
-                rows = by_word[np.repeat(bounds[words] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
-                mixer.learn(mixer.slots(node[rows], _state_contexts(state)), bit[rows])
+        mixer.add(slots(state), bit, taken[state])
+    mixer.prepare()
+    rounds = min(800, 8 + (1 << 20) // len(node))
+    for state in np.random.default_rng(1).permutation(np.repeat(np.flatnonzero(table.sum(axis=1)), rounds)):
+        used = np.flatnonzero(taken[state])
+        mixer.learn(slots(state)[used], bit[used], taken[state][used], len(used))
     mixer.finish()
-    costs = [np.bincount(word, mixer.log2(mixer.slots(node, _state_contexts(s)), bit), table.shape[1]) for s in range(STATES)]
+    costs = [np.bincount(word, mixer.log2(slots(s), bit)[of_path], table.shape[1]) for s in range(STATES)]
     return np.array(costs, np.float32)
 
 
-def spelling(mixer: Mixer, data: np.ndarray, start: np.ndarray, length: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Decisions that spell words and the zero byte closing each: word, slots and outcomes, for one bit of all bytes at a time."""
-    owner = np.repeat(np.arange(len(start)), length + 1)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(length + 1) - length - 1, length + 1)
-    inside = place < length[owner]
-    byte = np.where(inside, data[np.where(inside, start[owner] + place, 0)], 0).astype(np.uint64)
-    past, contexts = np.zeros(len(byte), np.uint64), []
-    for k in range(1, 7):
-        past |= np.where(place >= k, np.concatenate([np.zeros(k, np.uint64), byte])[:len(byte)], _u(0)) << _u(8 * (k - 1))
-        if k in (2, 3, 4, 6):
-            contexts.append(mix(past + _u(k << 56)))
-    for depth in range(8):
-        yield owner, mixer.slots(_u(1 << depth) | byte >> _u(8 - depth), contexts), (byte >> _u(7 - depth) & _u(1)).astype(np.int8)
+def spelling(mixer: Mixer, data: np.ndarray, start: np.ndarray, length: np.ndarray,
+             block: int = 1 << 17) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Decisions that spell words and the zero byte closing each: word, slots and outcomes.
+
+    They come for ``block`` bytes at a time, so memory doesn't grow with the
+    number or length of the words.
+    """
+    ends = np.cumsum(length + 1)
+    begins = ends - length - 1
+    for low in range(0, int(ends[-1]) if len(ends) else 0, block):
+        high = min(low + block, int(ends[-1]))
+        of = slice(np.searchsorted(ends, low, "right"), np.searchsorted(begins, high))
+        owner = np.repeat(np.arange(of.start, of.stop), np.minimum(ends[of], high) - np.maximum(begins[of], low))
+        place = np.arange(low, high) - begins[owner]
+        at = start[owner] + place
+        byte = np.where(place < length[owner], data[np.minimum(at, len(data) - 1)], 0).astype(np.uint64)
+        past, contexts = np.zeros(len(byte), np.uint64), []
+        for k in range(1, 7):
+            past |= np.where(place >= k, data[np.maximum(at - k, 0)], 0).astype(np.uint64) << _u(8 * (k - 1))
+            if k in (2, 3, 4, 6):
+                contexts.append(mix(past + _u(k << 56)))
+        slots = [mixer.slots(_u(1 << depth) | byte >> _u(8 - depth), contexts) for depth in range(8)]
+        yield np.tile(owner, 8), np.concatenate(slots), np.concatenate([(byte >> _u(7 - depth) & _u(1)).astype(np.int8) for depth in range(8)])
 
 
 def _tokens(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
@@ -260,7 +283,8 @@ def token_log2(model: tuple[Ranks, np.ndarray, Mixer], t: Tokens) -> tuple[np.nd
     spelled = np.flatnonzero((rank == ranks.size) & (t.word_of >= 0))
     word, spent = t.word_of[spelled], np.zeros(len(spelled))
     for owner, slots, outcome in spelling(speller, t.words.data, t.words.start[word], t.words.length[word]):
-        spent += np.bincount(owner, speller.log2(slots, outcome), len(spelled))
+        cost = np.bincount(owner - owner[0], speller.log2(slots, outcome))
+        spent[owner[0]:owner[0] + len(cost)] += cost
     letters = np.zeros(len(rank))
     letters[spelled] = spent
     return costs[ranks.states(rank, t.first), rank].astype(np.float64), rank == ranks.size, letters
@@ -329,51 +353,101 @@ def text_log2(log2: np.ndarray, t: Tokens, trusts: tuple[int, ...] = TRUSTS) ->
     return np.logaddexp2.reduce(text_parts(log2, t, np.zeros(len(log2), bool), *earlier_in_text(t), trusts), axis=1)
 
 
-def train(docs: DataFrame, text: str, frequent: np.ndarray, spelling_bits: int = 18, lessons: int = 500) -> tuple[Ranks, np.ndarray, Mixer]:
-    """Ranks of the ``frequent`` words, their costs by state, and the finished speller of all other words.
+def rare_words(t: Tokens, rare: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words among the tokens marked ``rare``, spelled out, and how often each occurs."""
+    rows = np.flatnonzero(rare & (t.word_of >= 0))
+    _, first, times = np.unique(t.hashes[rows], return_index=True, return_counts=True)
+    word = t.word_of[rows[first]]
+    start, length = t.words.start[word], t.words.length[word]
+    bounds = np.concatenate([[0], np.cumsum(length)])
+    letters = t.words.data[np.arange(bounds[-1]) + np.repeat(start - bounds[:-1], length)]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(word), [None, pa.py_buffer(bounds), pa.py_buffer(letters)]), times
+
+
+def _spelled(batches: Iterator[pa.RecordBatch], mixer: Mixer) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Slots, outcomes and weights of the decisions that spell the words in ``batches`` of ``word`` and ``times``."""
+    for batch in batches:
+        for i, j in slices(batch.column(0)):
+            letters = batch.column(0).slice(i, j - i).cast(pa.large_binary())
+            bounds = np.frombuffer(letters.buffers()[1], np.int64)[letters.offset:letters.offset + j - i + 1]
+            times = batch.column(1).slice(i, j - i).to_numpy().astype(np.float64)
+            for owner, slots, bits in spelling(mixer, np.frombuffer(letters.buffers()[2], np.uint8), bounds[:-1], np.diff(bounds)):
+                yield slots, bits, times[owner]
+
+
+def _sums(df: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Totals of ``a`` and ``b`` by ``slot``; there is a fixed number of slots."""
+    t = df.groupBy("slot").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).toArrow()
+    return tuple(t[c].to_numpy() for c in ("slot", "a", "b"))
 
-    All texts are counted.  The speller's few mixing weights are fitted on the
-    rare words of ``lessons`` texts, chosen by hash.
+
+def _slot_rows(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    used = np.flatnonzero((a != 0) | (b != 0))
+    return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(a[used].astype(np.float64)), pa.array(b[used].astype(np.float64))], ["slot", "a", "b"])
+
+
+def train_speller(words: DataFrame, table_bits: int = 18, rounds: int = 2) -> Mixer:
+    """A finished speller of the rows of ``words`` (``word``, ``times``).
+
+    In each round every task starts from the same weights and learns online from
+    its own words; the results are averaged by the evidence behind each weight.
     """
-    ranks, speller, session = Ranks(frequent), Mixer(4, spelling_bits), docs.sparkSession.sparkContext
-    shared, cells = session.broadcast((ranks, speller)), STATES * (len(frequent) + 1)
+    session, mixer = words.sparkSession.sparkContext, Mixer(4, table_bits)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Mixer(4, table_bits)
+        for slots, bits, times in _spelled(batches, own):
+            own.add(slots, bits, times)
+        yield _slot_rows(*own.counts)
+
+    slot, *counts = _sums(words.mapInArrow(count, "slot int, a double, b double"))
+    mixer.counts[:, slot] = counts
+    for _ in range(rounds):
+        shared = session.broadcast(mixer)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, met = Mixer(4, table_bits), np.zeros(mixer_size)
+            own.counts, own.weights, own.right = shared.value.counts, shared.value.weights.copy(), shared.value.right.copy()
+            own.prepare()
+            for slots, bits, times in _spelled(batches, own):
+                met += own.learn(slots, bits, times)
+            yield _slot_rows(met * np.concatenate([own.weights.ravel(), own.right]), met)
+
+        mixer_size = mixer.weights.size + CELLS
+        slot, total, met = _sums(words.mapInArrow(learn, "slot int, a double, b double"))
+        learnt = np.concatenate([mixer.weights.ravel(), mixer.right])
+        learnt[slot] = total / met
+        mixer.weights, mixer.right = learnt[:-CELLS].reshape(mixer.weights.shape), learnt[-CELLS:]
+    mixer.finish()
+    return mixer
+
+
+def train(docs: DataFrame, text: str, frequent: np.ndarray) -> tuple[Ranks, np.ndarray, Mixer]:
+    """Ranks of the ``frequent`` words, their costs by state, and the finished speller of all other words.
 
-    def rare_words(t: Tokens, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        rows = t.word_of[(rank == ranks.size) & (t.word_of >= 0)]
-        return t.words.data, t.words.start[rows], t.words.length[rows]
+    The texts are read once: each task counts frequent words by state and lists
+    the other words, from which the speller then learns.
+    """
+    ranks = Ranks(frequent)
+    shared, cells = docs.sparkSession.sparkContext.broadcast(ranks), STATES * (len(frequent) + 1)
+    names = ["slot", "times", "word"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, own = shared.value
-        seen, own = np.zeros(cells, np.int64), Mixer(own.contexts, own.table_bits)
+        known, seen = shared.value, np.zeros(cells, np.int64)
         for _, t in _tokens(batches, 0):
             rank = known.of(t.hashes)
             seen += np.bincount(known.states(rank, t.first) * (known.size + 1) + rank, minlength=cells)
-            steps = list(spelling(own, *rare_words(t, rank)))
-            own.add(np.concatenate([x[1] for x in steps]), np.concatenate([x[2] for x in steps]))
-        for base, zeros, ones in ((0, np.zeros(cells), seen), (cells, *own.counts)):
-            used = np.flatnonzero((zeros > 0) | (ones > 0))
-            yield pa.RecordBatch.from_arrays([pa.array((used + base).astype(np.int32)), *[pa.array(x[used].astype(np.float32)) for x in (zeros, ones)]], ["slot", "zeros", "ones"])
-
-    sums = (docs.select(text).mapInArrow(count, "slot int, zeros float, ones float").groupBy("slot")
-            .agg(F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")).toArrow())  # of fixed size
-    slot, zeros, ones = (sums[c].to_numpy() for c in ("slot", "zeros", "ones"))
-    table, of_word = np.zeros(cells), slot < cells
-    table[slot[of_word]] = ones[of_word]
-    speller.counts[:, slot[~of_word] - cells] = zeros[~of_word], ones[~of_word]
-
-    def rare_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, t in _tokens(batches, 0):
-            data, start, length = rare_words(t, shared.value[0].of(t.hashes))
-            yield pa.RecordBatch.from_arrays([pa.array([b" ".join(data[a:a + n].tobytes() for a, n in zip(start, length))], pa.binary())], ["words"])
-
-    sample = docs.select(text).orderBy(F.xxhash64(text)).limit(lessons).mapInArrow(rare_text, "words binary").toArrow()
-    for part in sample["words"]:
-        w = split_words(pa.array([part.as_py()], pa.binary()))
-        steps = list(spelling(speller, w.data, w.start, w.length))
-        owner = np.concatenate([x[0] for x in steps])
-        order = np.argsort(owner, kind="stable")
-        speller.learn(np.concatenate([x[1] for x in steps])[order], np.concatenate([x[2] for x in steps])[order])
-    speller.finish()
+            words, times = rare_words(t, rank == known.size)
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(words), pa.int32()), pa.array(times), words.cast(pa.binary())], names)
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(seen[used]), pa.nulls(len(used), pa.binary())], names)
+
+    counted = stage(docs.select(text).mapInArrow(count, "slot int, times long, word binary"), "words-by-state")
+    sums = counted.where("slot is not null").groupBy("slot").agg(F.sum("times").alias("times")).toArrow()  # at most ``cells`` rows
+    table = np.zeros(cells)
+    table[sums["slot"].to_numpy()] = sums["times"].to_numpy()
+    rare = counted.where("slot is null").groupBy("word").agg(F.sum("times").alias("times"))
+    speller = train_speller(stage(rare, "rare-words"))
     return ranks, word_costs(table.reshape(STATES, -1)), speller
 
 

@@ -37,16 +37,21 @@ class Words:
     length: np.ndarray
     first: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, the same for the same bytes anywhere."""
-        if not len(self.start):
-            return np.zeros(0, np.uint64)
-        ends = np.cumsum(self.length)
-        begins = ends - self.length
-        at = np.arange(ends[-1]) - np.repeat(begins, self.length)
-        powers = np.cumprod(np.full(int(self.length.max()), _BASE))
-        letters = _BYTE[self.data[at + np.repeat(self.start, self.length)]] * powers[at]
-        return mix(np.add.reduceat(letters, begins) + self.length.astype(np.uint64))
+    def hashes(self, most_bytes: int = 1 << 20) -> np.ndarray:
+        """A 64-bit hash of every word, the same for the same bytes anywhere; works on about ``most_bytes`` at a time."""
+        out, ends = np.empty(len(self.start), np.uint64), np.cumsum(self.length)
+        powers = np.cumprod(np.full(int(self.length.max(initial=0)), _BASE))
+        i = 0
+        while i < len(out):
+            done = ends[i] - self.length[i]
+            j = max(i + 1, int(np.searchsorted(ends, done + most_bytes, "right")))
+            length = self.length[i:j]
+            begins = ends[i:j] - length - done
+            at = np.arange(ends[j - 1] - done) - np.repeat(begins, length)
+            letters = _BYTE[self.data[at + np.repeat(self.start[i:j], length)]] * powers[at]
+            out[i:j] = mix(np.add.reduceat(letters, begins) + length.astype(np.uint64))
+            i = j
+        return out
 
 
 def slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, int]]:

@@ -187,6 +187,28 @@ def test_counts_of_all_words_enter_the_score(spark):
         assert joined[i][0] > 1.03 * joined[i][1]
 
 
+def test_long_texts_are_spelled_in_blocks():
+    """Blocks that cut through words give the same decisions, and hashes, as one block for all."""
+    w = language_model.split_words(pa.array(["ab c " * 9 + "x" * 50 + " end", "\u00e9t\u00e9", None]))
+    assert (w.hashes(7) == w.hashes()).all() and len(set(w.hashes().tolist())) == 5
+    mixer = language_model.Mixer(4, 10)
+    decisions = lambda block: Counter((o, tuple(s), b) for part in language_model.spelling(mixer, w.data, w.start, w.length, block)
+                                      for o, s, b in zip(part[0].tolist(), part[1].tolist(), part[2].tolist()))
+    assert decisions(7) == decisions(1 << 17) and decisions(7).total() == 8 * int((w.length + 1).sum())
+
+
+def test_speller_learns_from_every_word(spark):
+    """The words that tell are spread over many tasks, behind many copies of one word."""
+    words = [(b"zzzzzzzz", 1)] * 600 + [(f"ab{i:03d}ba".encode(), 5) for i in range(300)]
+    speller = language_model.train_speller(spark.createDataFrame(words, "word binary, times long").repartition(7), 12)
+
+    def log2(word):
+        w = language_model.split_words(pa.array([word]))
+        return sum(speller.log2(s, b).sum() for _, s, b in language_model.spelling(speller, w.data, w.start, w.length))
+
+    assert log2("ab517ba") > log2("qw517wq") + 15 and log2("zzzzzzzz") > log2("yyyyyyyy") + 15
+
+
 def test_adaptation_to_a_text_matches_a_token_by_token_sum():
     """Texts with repeats, without any, without words, and null; one word so unlikely that its probability is no float."""
     texts = ["a b a a c b", "x y z", "", None, "rare rare " + "b " * 40]
