@@ -1,5 +1,7 @@
 """Jobs on tables of any size: stored in several files, and with records too many to send whole to every worker."""
 
+import datetime as dt
+
 import pytest
 
 from scrubkit.plans import streams
@@ -16,3 +18,5 @@ def census_in_parts(spark, scratch_dir):
 def test_streams_read_tables_of_several_files(spark, census_in_parts):
     first = streams.stream_dedup_census(spark, census_in_parts, f"{census_in_parts}/first").collect()
     assert sorted(r["record_id"] for r in first) == [1, 3, 4, 5, 6, 7]
+    hours = streams.stream_missing_by_hour(spark, census_in_parts, f"{census_in_parts}/hours").collect()
+    assert [tuple(r) for r in hours] == [(dt.datetime(2025, 3, 4), dt.datetime(2025, 3, 4, 1), 7, 0, 0, 2)]
