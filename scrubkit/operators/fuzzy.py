@@ -204,7 +204,8 @@ def fuzzy_pairs(
 
 def pair_scores(pairs: DataFrame, rows: DataFrame, id_col: str, fields: Sequence[str], left_col: str = "left_id", right_col: str = "right_id") -> DataFrame:
     """Given row pairs with their normalised fields ``l_v`` and ``r_v`` and the ``scores`` of all fields."""
-    norm = normalized_fields(rows, id_col, fields)
+    # Merged by id: Spark takes the arrays of fields for far smaller than they are, and would broadcast all rows.
+    norm = normalized_fields(rows, id_col, fields).hint("merge")
     a = norm.select(F.col("_id").alias(left_col), F.col("_v").alias("l_v"))
     b = norm.select(F.col("_id").alias(right_col), F.col("_v").alias("r_v"))
     p = pairs.select(left_col, right_col).join(a, left_col).join(b, right_col)

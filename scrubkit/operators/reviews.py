@@ -38,7 +38,7 @@ def current_verdicts(reviews: DataFrame) -> DataFrame:
 
 def labelled_pairs(verdicts: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """Pairs labelled duplicate (positive) or distinct (negative) whose two records exist."""
-    known = ids.select(F.col(id_col).alias("_id"))
+    known = ids.select(F.col(id_col).alias("_id")).hint("merge")  # grows with the table, so it is never broadcast
     v = verdicts.where(F.col("decision").isin("duplicate", "distinct") & (F.col("id1") != F.col("id2")))
     v = v.join(known.withColumnRenamed("_id", "id1"), "id1", "left_semi")
     v = v.join(known.withColumnRenamed("_id", "id2"), "id2", "left_semi")

@@ -125,7 +125,8 @@ def learn_match_model(spark: SparkSession, folder: str, out_dir: str | None = No
     """
     df, out = load(spark, folder), output_dir(spark, out_dir, "census_match_model")
     pairs = labelled_pairs(current_verdicts(read_table(spark, folder, "pair_reviews")), df, ID).withColumnRenamed("positive", "label")
-    examples = cut_lineage(pair_features(pairs, df, ID, FIELDS).join(pairs, ["id1", "id2"]), f"{out}/examples")
+    pairs = cut_lineage(pairs, f"{out}/pairs")
+    examples = cut_lineage(pair_features(pairs, df, ID, FIELDS).join(pairs.hint("merge"), ["id1", "id2"]), f"{out}/examples")
     held_out = (F.col("id1") + F.col("id2")) % 5 == 0
     known = examples.where(~held_out)
     if known.select("label").distinct().count() < 2:

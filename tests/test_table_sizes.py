@@ -4,10 +4,16 @@ import datetime as dt
 
 import pytest
 
+from scrubkit.operators.match_model import pair_features
+from scrubkit.operators.reviews import labelled_pairs
 from scrubkit.plans import streams
 from tests.test_small_tables import CENSUS, PEOPLE
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture()
 def census_in_parts(spark, scratch_dir):
     """Seven people, stored as a folder of several files."""
@@ -20,3 +26,12 @@ def test_streams_read_tables_of_several_files(spark, census_in_parts):
     assert sorted(r["record_id"] for r in first) == [1, 3, 4, 5, 6, 7]
     hours = streams.stream_missing_by_hour(spark, census_in_parts, f"{census_in_parts}/hours").collect()
     assert [tuple(r) for r in hours] == [(dt.datetime(2025, 3, 4), dt.datetime(2025, 3, 4, 1), 7, 0, 0, 2)]
+
+
+def test_reviewed_records_are_not_broadcast(spark):
+    records = spark.createDataFrame([(i, f"name {i}") for i in range(9)], "id long, name string")
+    verdicts = spark.createDataFrame([(1, 2, "duplicate"), (3, 4, "distinct"), (5, 99, "distinct")], "id1 long, id2 long, decision string")
+    pairs = labelled_pairs(verdicts, records, "id")
+    features = pair_features(pairs, records, "id", ["name"])
+    assert "BroadcastHashJoin" not in plan_of(features)
+    assert {(r["id1"], r["id2"]) for r in features.collect()} == {(1, 2), (3, 4)}
