@@ -1,12 +1,13 @@
 """Jobs on tables of any size: stored in several files, and with records too many to send whole to every worker."""
 
 import datetime as dt
+import re
 
 import pytest
 
 from scrubkit.operators.match_model import pair_features
 from scrubkit.operators.reviews import labelled_pairs
-from scrubkit.plans import streams
+from scrubkit.plans import census, streams
 from tests.test_small_tables import CENSUS, PEOPLE
 
 
@@ -35,3 +36,9 @@ def test_reviewed_records_are_not_broadcast(spark):
     features = pair_features(pairs, records, "id", ["name"])
     assert "BroadcastHashJoin" not in plan_of(features)
     assert {(r["id1"], r["id2"]) for r in features.collect()} == {(1, 2), (3, 4)}
+
+
+def test_records_are_not_broadcast_to_show_pairs(spark, census_in_parts):
+    shown = plan_of(census.review_fuzzy_pairs(spark, census_in_parts, 3))
+    sides = re.findall(r"BroadcastHashJoin \[id[12]#\d+L\], .*?(Build\w+)", shown)
+    assert sides == ["BuildLeft", "BuildLeft"]
