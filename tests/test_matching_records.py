@@ -7,7 +7,7 @@ import pytest
 
 from scrubkit.operators import arrivals, fuzzy
 from scrubkit.operators.merging import duplicate_clusters, merge_clusters
-from scrubkit.operators.retyped import match_retyped
+from scrubkit.operators.retyped import likely_pairs, match_retyped, sketched
 from scrubkit.plans.census_merging import revise
 from scrubkit.streaming.fuzzy_arrivals import incremental_fuzzy
 from tests.test_fuzzy_exact import render, scores_of
@@ -130,3 +130,13 @@ def test_retyped_texts_find_their_original(spark):
     assert len(best) > 100 and got.keys() <= best.keys() and len(got) >= 0.99 * len(best)
     assert all(got[i] == (best[i][0], pytest.approx(best[i][1])) for i in got)
     assert got[2000][0] == 3 and got[2003] == got[2004] == (154, 1.0) and 2001 not in got
+
+
+def test_unrelated_texts_in_the_same_words_seldom_meet(spark):
+    # made-up notes from a small vocabulary, short and long
+    draw = random.Random(12)
+    words = ["".join(draw.choices(["ka", "lo", "mi", "tin", "vo", "su", "ash", "ne"], k=draw.randint(2, 3))) for _ in range(300)]
+    notes = [" ".join(draw.choices(words, k=3000 if i % 20 == 0 else 40)) for i in range(300)]
+    texts = sketched(spark.createDataFrame(list(enumerate(notes)), "id long, t string")).localCheckpoint()
+    met = {(r["a"], r["b"]) for r in likely_pairs(texts, texts, 0.8).collect()}
+    assert met == {(i, i) for i in range(300)}
