@@ -81,35 +81,32 @@ def ingest_uploads_job(spark: SparkSession, folder: str, out_dir: str | None = N
 
     ``tables/<dataset>`` has the columns that its files' headers name; a file
     without one of them has nulls there (read it with ``mergeSchema``).
-    Files already recorded as loaded are skipped.  Staging and quarantine are
-    written per file partition with dynamic overwrite, and a file is recorded
-    as loaded only after both writes, so a rerun after a stop rewrites the
-    same partitions instead of appending twice.
+    Files already recorded as loaded are skipped.  The new files of a call are
+    one numbered batch, whose parts are replaced whole, and are recorded as loaded
+    only after all writes, so a rerun after a stop rewrites the same batch
+    instead of appending twice.
     """
-    out = out_dir.rstrip("/") if out_dir else state_dir(spark, folder, "ingest_uploads")
-    files = read_table(spark, folder, "upload_files")
-    lines = read_table(spark, folder, "upload_lines")
-    loaded_path = f"{out}/loaded_files"
-    todo = files
+    out = out_dir.rstrip("/") if out_dir else state_dir(spark, folder, "upload_batches")
+    todo, batch, loaded_path = read_table(spark, folder, "upload_files"), 0, f"{out}/loaded_files"
     if table_exists(spark, loaded_path):
-        todo = files.join(spark.read.parquet(loaded_path).select("file_id"), "file_id", "left_anti")
-    batch = todo.select("file_id").distinct()
-    if not batch.isEmpty():
-        cl = up.classified_lines(todo, lines.join(batch, "file_id", "left_semi"))
-        acc = up.accepted_lines(cl).select("dataset", "file_id", "line_no", F.col("names").alias("columns"),
-                                           F.col("values").alias("fields"))
-        (acc.repartition("file_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("dataset", "file_id").parquet(f"{out}/staging"))
+        loaded = spark.read.parquet(loaded_path)
+        todo = todo.join(loaded.select("file_id"), "file_id", "left_anti")
+        batch = loaded.agg(F.coalesce(F.max("batch") + 1, F.lit(0))).first()[0]
+    new = todo.select("file_id").distinct()
+    if not new.isEmpty():
+        lines = read_table(spark, folder, "upload_lines").join(new, "file_id", "left_semi")
+        # parsed once for all tables
+        cl = cut_lineage(up.classified_lines(todo, lines), f"{output_dir(spark, None, 'upload_batches')}/classified")
+        acc = up.accepted_lines(cl).select("dataset", "file_id", "line_no", F.col("names").alias("columns"), F.col("values").alias("fields"))
+        acc = cut_lineage(acc, f"{out}/staging/_batch={batch}")
         for r in acc.groupBy("dataset").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("columns")))).alias("names")).collect():
             # one row per dataset, with the header names of its files
             own = acc.where(F.col("dataset") == r["dataset"])
-            (own.select("file_id", "line_no", *[up.field_named(n, "columns", "fields").alias(n) for n in r["names"]]).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(f"{out}/tables/{r['dataset']}"))
-        (up.rejected_lines(cl).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_id").parquet(f"{out}/quarantine"))
-        batch.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(loaded_path)
-    st = spark.read.parquet(f"{out}/staging")
-    return st.select(F.col("file_id").cast("long"), "line_no", "dataset", "fields")
+            table = own.select("file_id", "line_no", *[up.field_named(n, "columns", "fields").alias(n) for n in r["names"]])
+            table.write.mode("overwrite").parquet(f"{out}/tables/{r['dataset']}/_batch={batch}")
+        up.rejected_lines(cl).write.mode("overwrite").parquet(f"{out}/quarantine/_batch={batch}")
+        new.select("file_id", F.lit(batch).alias("batch"), F.current_timestamp().alias("loaded_at")).write.mode("append").parquet(loaded_path)
+    return spark.read.parquet(f"{out}/staging").select(F.col("file_id").cast("long"), "line_no", "dataset", "fields")
 
 
 def clean_uploaded_census_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Repairs, imputation, removals, staging tables and the match model, against results worked out by hand or with plain Python."""
 
 import hashlib
+import os
 from collections import Counter
 
 from pyspark.ml import PipelineModel
@@ -97,6 +98,21 @@ def test_campaign_fields_follow_their_own_header(spark, scratch_dir):
     assert [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/stage/tables/tumor").select("size", "age").collect()] == [("3", "5")]
 
 
+def test_uploads_are_stored_by_load_not_by_file(spark, scratch_dir):
+    # made-up upload lines
+    def deliver(files):
+        spark.createDataFrame([(i, "census", "header") for i in files], "file_id long, dataset string, layout string").write.mode("overwrite").parquet(f"{scratch_dir}/upload_files.parquet")
+        lines = [(i, n, text) for i in files for n, text in enumerate(["age,sex", f"{i},m", "1"], 1)]
+        spark.createDataFrame(lines, "file_id long, line_no long, line string").write.mode("overwrite").parquet(f"{scratch_dir}/upload_lines.parquet")
+        return sorted(r["fields"][0] for r in uploads.ingest_uploads_job(spark, scratch_dir, f"{scratch_dir}/stage").collect())
+
+    assert deliver(range(10, 40)) == [str(i) for i in range(10, 40)]
+    assert deliver(range(10, 42)) == [str(i) for i in range(10, 42)]
+    for table in ("tables/census", "quarantine", "staging"):
+        assert len([d for d in os.listdir(f"{scratch_dir}/stage/{table}") if "=" in d]) == 2
+    assert spark.read.parquet(f"{scratch_dir}/stage/quarantine").count() == 32
+
+
 def test_match_model_judges_held_out_pairs(spark, scratch_dir):
     folder = data_dir("sf0.01")
     got = census_labels.learn_match_model(spark, folder, scratch_dir).collect()
