@@ -34,8 +34,9 @@ def _try_layout(t: Column, fmt: str, shape: str) -> Column:
 
 def parse_date(c: Column, extra_layouts: tuple[tuple[str, str], ...] = ()) -> Column:
     """DATE of the first layout that reads the stripped value, else null."""
-    t = strip_ws(c)
-    return F.coalesce(*[_try_layout(t, fmt, shape) for fmt, shape in DATE_LAYOUTS + tuple(extra_layouts)])
+    layouts = DATE_LAYOUTS + tuple(extra_layouts)
+    # a lambda, so that the value is stripped once and not for every layout
+    return F.transform(F.array(strip_ws(c)), lambda t: F.coalesce(*[_try_layout(t, fmt, shape) for fmt, shape in layouts]))[0]
 
 
 def standardize_date_text(c: Column, extra_layouts: tuple[tuple[str, str], ...] = ()) -> Column:

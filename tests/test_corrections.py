@@ -67,3 +67,12 @@ def test_every_correction_step_writes_its_log(spark, scratch_dir):
     after = census.standardize_dates(spark, folder, out_dir=f"{scratch_dir}/again").withColumnRenamed("interview_date", "now")
     changed = before.join(after, census.ID).where("now is null or now <> interview_date").count()
     assert [(r["column"], r["cells_affected"]) for r in spark.read.parquet(f"{scratch_dir}/again/log").collect()] == [("interview_date", changed)]
+
+
+def test_texts_are_corrected_once_for_all_results(spark, scratch_dir):
+    # made-up values with every kind of whitespace that the rules treat differently
+    rows = [(1, "\tNA ", " a  b "), (2, " Yes\x1c", "x y"), (3, "no", "\n"), (4, None, "A\tB")]
+    result = fmt.correct_formats(spark.createDataFrame(rows, "id long, flag string, words string"), "id", work_dir=f"{scratch_dir}/texts")
+    assert [tuple(r) for r in result.df.orderBy("id").collect()] == [(1, None, "a b"), (2, True, "x y"), (3, False, None), (4, None, "a b")]
+    assert all(f"{scratch_dir}/texts" in f for f in result.df.inputFiles())
+    assert "regexp_replace" not in result.df._jdf.queryExecution().optimizedPlan().toString()
