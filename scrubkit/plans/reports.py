@@ -24,8 +24,9 @@ def one_row(*frames: DataFrame) -> DataFrame:
     return u.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
 
 
-def _as_map(df: DataFrame, key: str, value: Column, name: str) -> DataFrame:
-    return df.agg(F.map_from_entries(F.collect_list(F.struct(F.col(key), value))).alias(name))
+def _as_maps(df: DataFrame, key: str, values: dict[str, Column]) -> DataFrame:
+    """One row of maps from ``key``; all in one aggregation, so that ``df`` is worked out once."""
+    return df.agg(*[F.map_from_entries(F.collect_list(F.struct(F.col(key), value))).alias(name) for name, value in values.items()])
 
 
 def profile_struct(df: DataFrame, compare_cols: Sequence[str] | None = None) -> DataFrame:
@@ -41,16 +42,15 @@ def profile_struct(df: DataFrame, compare_cols: Sequence[str] | None = None) ->
             F.col("rows").alias("n_rows"), F.col("columns").alias("n_columns"),
             F.col("duplicate_rows").alias("n_duplicates"), F.col("duplicate_pct").alias("duplicate_percentage"),
         ),
-        _as_map(pm, "column", F.col("present_count"), "non_null_counts"),
-        _as_map(pm, "column", F.col("missing_count"), "missing_counts"),
-        _as_map(pm, "column", F.col("missing_pct"), "missing_percentages"),
+        _as_maps(pm, "column", {"non_null_counts": F.col("present_count"), "missing_counts": F.col("missing_count"),
+                                "missing_percentages": F.col("missing_pct")}),
     ]
     if numeric_cols:
         num = profile.profile_numeric(df, numeric_cols)
-        parts.append(_as_map(num, "column", F.struct(*[c for c in num.columns if c != "column"]), "numeric"))
+        parts.append(_as_maps(num, "column", {"numeric": F.struct(*[c for c in num.columns if c != "column"])}))
     if text_cols:
         cat = profile.profile_categorical(df, text_cols)
-        parts.append(_as_map(cat, "column", F.struct("count", "cardinality", "mode"), "categorical"))
+        parts.append(_as_maps(cat, "column", {"categorical": F.struct("count", "cardinality", "mode")}))
     row = one_row(*parts)
     empty_num = F.create_map().cast("map<string,struct<count:bigint,mean:double,std:double,min:double,q25:double,median:double,q75:double,max:double,skewness:double>>")
     empty_cat = F.create_map().cast("map<string,struct<count:bigint,cardinality:bigint,mode:string>>")
