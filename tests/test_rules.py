@@ -1,8 +1,10 @@
 """Edge cases of the cleaning rules on small tables built here."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from scrubkit.functions.similarity import lcs_length, lcs_ratio
+from scrubkit.functions.text import numeric_text
 from scrubkit.operators import duplicates as dup
 from scrubkit.operators import formats as fmt
 from scrubkit.operators import fuzzy, profile
@@ -189,3 +191,24 @@ def test_dotted_column_names(spark):
     assert out.columns == ["id", "plan.name", "a-b"]
     assert col_values(out, "plan.name") == ["a b", "c d"]
     assert profile.profile_missing(df).count() == 3
+
+
+def test_types_are_decided_on_distinct_values(spark):
+    df = spark.createDataFrame([(i, "$1,000" if i % 10 else "n/a", ("Yes ", "no")[i % 2], None, ("y", "n", "no")[i % 3]) for i in range(100)],
+                               "id bigint, amount string, flag string, empty string, mixed string").coalesce(1)
+    d = fmt.type_decisions(df, ["amount", "flag", "empty", "mixed"])
+    assert d["amount"] == {"numeric": True, "integral": True, "boolean": False, "non_null": 100, "parsed": 90}
+    assert (d["flag"]["boolean"], d["mixed"]["boolean"]) == (True, False)
+    assert d["empty"] == {"numeric": False, "integral": True, "boolean": False, "non_null": 0, "parsed": 0}
+
+
+@pytest.mark.parametrize("text, expected", [
+    ("$ 1,000 ", "1000"), ("\u00a0+5.", "+5."), (",.5$", ".5"), ("+ 5", None), ("5 5", None), ("$", None), ("1.2.3", None), ("5\n", "5"), ("", None), (None, None),
+])
+def test_numbers_with_commas_dollars_and_outer_whitespace(spark, text, expected):
+    assert table(spark, [text]).select(numeric_text(F.col("v"))).first()[0] == expected
+
+
+def test_odd_whitespace_is_found_next_to_tidy_texts(spark):
+    df = table(spark, ["tidy text", "a  b", "a\tb\n", " NA\u3000", "NAN", "x\n", "\u00e9\u2003t"])
+    assert col_values(fmt.correct_formats(df, "id").df, "v") == ["tidy text", "a b", "a b", None, "nan", "x", "\u00e9 t"]
