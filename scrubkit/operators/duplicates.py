@@ -84,7 +84,8 @@ def remove_duplicates(df: DataFrame, id_col: str, subset: Sequence[str] | None =
     shared = {c for c in keys if c != id_col and not isinstance(df.schema[c].dataType, FRACTIONAL_TYPES)}
     payload = F.struct(qcol(id_col).alias("_id"), *[qcol(c).alias(c) for c in df.columns if c != id_col and c not in shared])
     picked = F.max(payload) if keep == "last" else F.min(payload)
-    agg = df.groupBy(*[qcol(k) for k in keys]).agg(picked.alias("_row"), F.count(F.lit(1)).alias("_n"))
+    # Rows are sorted to be grouped; led by a hash, that sort seldom compares the columns themselves.
+    agg = df.groupBy(F.xxhash64(*[qcol(k) for k in keys]).alias("_hash"), *[qcol(k) for k in keys]).agg(picked.alias("_row"), F.count(F.lit(1)).alias("_n"))
     if keep == "none":
         agg = agg.where(F.col("_n") == 1)
     return agg.select(*[(F.col("_row._id") if c == id_col else qcol(c) if c in shared else F.col("_row")[c]).alias(c) for c in df.columns])
