@@ -9,6 +9,7 @@ from scrubkit.operators import arrivals, fuzzy
 from scrubkit.operators.merging import duplicate_clusters, merge_clusters
 from scrubkit.operators.retyped import likely_pairs, match_retyped, sketched
 from scrubkit.plans.census_merging import revise
+from scrubkit.plans.pipeline import PipelineConfig, run_cleaning
 from scrubkit.streaming.fuzzy_arrivals import incremental_fuzzy
 from tests.test_fuzzy_exact import render, scores_of
 
@@ -140,3 +141,17 @@ def test_unrelated_texts_in_the_same_words_seldom_meet(spark):
     texts = sketched(spark.createDataFrame(list(enumerate(notes)), "id long, t string")).localCheckpoint()
     met = {(r["a"], r["b"]) for r in likely_pairs(texts, texts, 0.8).collect()}
     assert met == {(i, i) for i in range(300)}
+
+
+@pytest.mark.parametrize("keep", ["first", "last"])
+def test_fuzzy_duplicates_are_counted_and_removed_without_a_table_of_row_pairs(spark, scratch_dir, keep):
+    people = spark.createDataFrame(made_up_people(300, 7), "id bigint, name string, city string, age int")
+    outcome = {}
+    for pair_table in (True, False):
+        cfg = PipelineConfig(profiling=False, correction=None, duplicate_detection=False, keep=keep, fuzzy=True, fuzzy_subset=("name", "city"), pair_table=pair_table)
+        run = run_cleaning(people, "id", "people", f"{scratch_dir}/{pair_table}", cfg)
+        report = spark.read.json(f"{run.out_dir}/people_duplicates.json").first().asDict(recursive=True)
+        outcome[pair_table] = (run.pair_count, sorted(r["id"] for r in run.cleaned.collect()), report)
+    assert outcome[True] == outcome[False]
+    written = spark.read.parquet(f"{scratch_dir}/False/people_fuzzy_classes/members").count()
+    assert written <= 300 < outcome[True][0]
