@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scrubkit.functions.columns import FRACTIONAL_TYPES, qcol
 
@@ -40,6 +41,20 @@ def _key_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFr
     return joined.drop(*[f"_g{i}" for i in range(len(keys))])
 
 
+def _compared(df: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """Columns that are equal for rows equal on ``keys``, nulls included, and for no others.
+
+    That is one SHA-256 of all keys, so that long texts aren't shuffled and sorted; keys of nested types are taken as they are.
+    """
+    types = [df.schema[k].dataType for k in keys]
+    if not keys or any(isinstance(t, (T.ArrayType, T.MapType, T.StructType)) for t in types):
+        return [qcol(k) for k in keys]
+    # Adding zero turns -0.0 into 0.0, which it equals; lengths keep neighbouring texts apart.
+    texts = [(qcol(k) + F.lit(0.0) if isinstance(t, (T.FloatType, T.DoubleType)) else qcol(k)).cast("string") for k, t in zip(keys, types)]
+    parts = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return [F.sha2(F.concat(*parts).cast("binary"), 256)]
+
+
 def group_firsts(df: DataFrame, id_col: str, keys: Sequence[str]) -> DataFrame:
     """One row per group: the key columns, ``first_id`` (lowest id) and ``group_size``."""
     return df.groupBy(*[qcol(k) for k in keys]).agg(
@@ -63,9 +78,12 @@ def removed_repeats(df: DataFrame, id_col: str, subset: Sequence[str] | None = N
                     exclude: Sequence[str] = ()) -> DataFrame:
     """Rows that ``remove_duplicates`` drops when it keeps the first or last: their id and ``matched_id``, the row that stays."""
     keys = _subset(df, id_col, subset, exclude)
-    stays = (F.max if keep == "last" else F.min)(qcol(id_col))
-    groups = df.groupBy(*[qcol(k) for k in keys]).agg(stays.alias("matched_id"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    rows = _key_join(df.select(qcol(id_col).alias("_rid"), *[qcol(k) for k in keys]), groups, keys)
+    stays = (F.max if keep == "last" else F.min)("_rid")
+    compared = _compared(df, keys)
+    names = [f"_k{i}" for i in range(len(compared))]
+    rows = df.select(qcol(id_col).alias("_rid"), *[c.alias(n) for c, n in zip(compared, names)])
+    groups = rows.groupBy(*names).agg(stays.alias("matched_id"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    rows = _key_join(rows, groups, names)
     return rows.where(F.col("_rid") != F.col("matched_id")).select(F.col("_rid").alias(id_col), "matched_id")
 
 

@@ -238,8 +238,9 @@ def fuzzy_pairs(
     field score is returned too, so one run at a low threshold can be filtered
     to any higher one.
 
-    The tuple pairs are written once under ``work_dir`` (the shared scratch
-    folder by default); only rows of the tuples they name are joined back.
+    The tuple pairs and the rows of the tuples they name are written once under
+    ``work_dir`` (the shared scratch folder by default), so that ``df`` isn't
+    worked out again for either side of the pairs.
     """
     from scrubkit.sources.tables import cut_lineage, output_dir
 
@@ -247,7 +248,7 @@ def fuzzy_pairs(
     pairs, _ = scored_tuple_pairs(df, id_col, fields, threshold, exact_cols)
     out = output_dir(spark, work_dir, "fuzzy_pairs")
     pairs = cut_lineage(pairs.where(F.col("similarity") < 1.0), f"{out}/tuple_pairs")
-    members = class_members(df, id_col, fields, pairs, exact_cols)
+    members = cut_lineage(class_members(df, id_col, fields, pairs, exact_cols), f"{out}/members")
     extra = ["min_score"] if with_min_score else []
     return expand_to_ids(pairs, members, extra)
 

@@ -83,3 +83,10 @@ def test_plan_has_no_cartesian_product(spark):
     df = spark.read.parquet(data_dir("sf0.001") + "/census_records.parquet")
     plan = fuzzy.scored_tuple_pairs(df, "record_id", FIELDS)[0]._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_rows_are_not_read_again_for_pairs(spark, scratch_dir):
+    spark.createDataFrame([(1, "market street"), (2, "market stret"), (3, "harbour"), (4, "market street")], "id long, v string").write.parquet(f"{scratch_dir}/rows")
+    pairs = fuzzy.fuzzy_pairs(spark.read.parquet(f"{scratch_dir}/rows"), "id", ["v"], work_dir=f"{scratch_dir}/work")
+    assert all("/work/" in f for f in pairs.inputFiles())
+    assert {(r["id1"], r["id2"]) for r in pairs.collect()} == {(1, 2), (2, 4)}

@@ -58,6 +58,23 @@ def test_removed_repeats_name_the_row_that_stays(spark):
     assert {tuple(r) for r in dup.removed_repeats(df, "id", keep="last").collect()} == {(1, 4), (2, 4)}
 
 
+def test_removed_repeats_are_equal_in_every_column(spark):
+    # rows that look alike when their columns are strung together
+    rows = [(1, "ab", "c", 0.0), (2, "a", "bc", 0.0), (3, None, "abc", 0.0), (4, "abc", None, 0.0), (5, "1:a", "", None), (6, "1:a", None, None), (7, "ab", "c", -0.0),
+            (8, "-", "-", float("nan")), (9, None, None, float("nan")), (10, None, None, float("nan"))]
+    df = spark.createDataFrame(rows, "id long, x string, y string, z double")
+    assert {tuple(r) for r in dup.removed_repeats(df, "id").collect()} == {(7, 1), (10, 9)}
+    nested = df.selectExpr("id", "array(x, y) AS xy", "z")
+    assert {tuple(r) for r in dup.removed_repeats(nested, "id").collect()} == {(7, 1), (10, 9)}
+
+
+def test_long_texts_are_not_joined_to_find_repeats(spark):
+    df = spark.createDataFrame([(1, "a long text", 1), (2, "a long text", 1)], "id long, notes string, n long")
+    plan = dup.removed_repeats(df, "id")._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and not any("notes" in line for line in joins) and "sha2" in plan
+
+
 def test_removed_and_remaining_records_are_all_records(spark, scratch_dir):
     folder = data_dir("odd")
     removed = census_repairs.removed_records_job(spark, folder, scratch_dir).collect()

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scrubkit.functions.similarity import lcs_length, lcs_ratio
-from scrubkit.functions.text import numeric_text
+from scrubkit.functions.text import is_corrector_marker, is_marker_text, numeric_text
 from scrubkit.operators import duplicates as dup
 from scrubkit.operators import formats as fmt
 from scrubkit.operators import fuzzy, profile
@@ -212,3 +212,11 @@ def test_numbers_with_commas_dollars_and_outer_whitespace(spark, text, expected)
 def test_odd_whitespace_is_found_next_to_tidy_texts(spark):
     df = table(spark, ["tidy text", "a  b", "a\tb\n", " NA\u3000", "NAN", "x\n", "\u00e9\u2003t"])
     assert col_values(fmt.correct_formats(df, "id").df, "v") == ["tidy text", "a b", "a b", None, "nan", "x", "\u00e9 t"]
+
+
+def test_markers_are_found_whatever_they_start_with(spark):
+    values = ["?", "NA", " n/a", "nan", "NaN\u3000", "", " ", "\u00a0null\t", "None", "none", "Never", "new", "~", "-", "a", "\u00e9", "\x7f", "\x01", "?x", "0", None]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    found = {r["v"] for r in df.where(is_marker_text(F.col("v"))).collect()}
+    assert found == {"?", "NA", "nan", "NaN\u3000", "", " ", "\u00a0null\t", "None"}
+    assert found == {r["v"] for r in df.where(is_corrector_marker(F.col("v"))).collect()}
